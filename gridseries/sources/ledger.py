@@ -56,6 +56,23 @@ class LedgerStore:
         row = self.read().agg(F.max("entry_seq").alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
+    def batch_ids(self) -> list[str]:
+        """Names of the batches appended so far (from the folder listing only)."""
+        try:
+            df = self.spark.read.schema(LEDGER_SCHEMA + ", batch string").parquet(self.path)
+        except AnalysisException:
+            return []
+        return [r["batch"] for r in df.select("batch").distinct().collect()]
+
+    def next_batch_id(self, prefix: str) -> str:
+        """``<prefix>-<k>`` with k one more than the completed batches of that prefix.
+
+        A job that crashed before its append gets the same id again, so the
+        retried append replaces rather than duplicates.
+        """
+        taken = [b for b in self.batch_ids() if b.startswith(prefix + "-")]
+        return f"{prefix}-{len(taken) + 1}"
+
     def append(self, entries: DataFrame, batch_id: str) -> None:
         """Write ``entries`` as batch ``batch_id``, replacing an earlier write of that batch."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
