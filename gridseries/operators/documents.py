@@ -139,28 +139,81 @@ def response_record_checks(points: DataFrame) -> DataFrame:
         *[F.bool_or(F.col(f).isNotNull()).alias(f"has_{f}") for f in REQUIRED_FIELDS])
 
 
-def classify_outcomes(responses: DataFrame) -> DataFrame:
-    """Outcome, status and retry flag of every fetch attempt (see module rules)."""
-    decoded = decode_responses(responses)
-    points = derive_timestamps(flatten_series(decoded.where(F.col("fetch_state") == F.lit("OK"))))
-    checks = response_record_checks(points)
-    light = decoded.drop("doc")
-    j = light.join(checks, "response_id", "left")
-    state = F.col("fetch_state")
+def _points_of(s: Column) -> Column:
+    """Number of points of one series."""
+    return F.aggregate(F.transform(s["period"], lambda p: _size0(p["point"])), F.lit(0),
+                       lambda a, x: a + x)
+
+
+def _any_series(ts: Column, pred) -> Column:
+    """Some series that has points satisfies ``pred`` (false for a missing array)."""
+    return F.coalesce(F.exists(ts, lambda s: (F.coalesce(_points_of(s), F.lit(0)) > 0) & pred(s)),
+                      F.lit(False))
+
+
+def field_presence(doc: str = "doc") -> dict[str, Column]:
+    """Per body, whether each required field is non-null in at least one of its
+    points, computed on the parsed document itself (no unnesting, no shuffle)."""
+    ts = F.col(f"{doc}.time_series")
+
+    def any_point(s, pred):
+        return F.exists(s["period"], lambda p: F.exists(p["point"], lambda pt: pred(p, pt)))
+
+    return {
+        "production_type": _any_series(ts, lambda s: s["mkt_psrtype"]["psr_type"].isNotNull()),
+        "plant_name": _any_series(
+            ts, lambda s: s["mkt_psrtype"]["power_system_resources"]["name"].isNotNull()),
+        "quantity": _any_series(ts, lambda s: F.coalesce(
+            any_point(s, lambda p, pt: pt["quantity"].isNotNull()), F.lit(False))),
+        "unit": _any_series(ts, lambda s: s["quantity_measure_unit_name"].isNotNull()),
+        "timestamp": _any_series(ts, lambda s: F.coalesce(any_point(
+            s, lambda p, pt: point_timestamp(p["start"], p["resolution"], pt["position"]).isNotNull()),
+            F.lit(False))),
+    }
+
+
+def mapped_point_count(doc: str = "doc", codes: dict[str, str] | None = None) -> Column:
+    """Points of a body whose series code decodes: its generation rows when it is written."""
+    ts = F.col(f"{doc}.time_series")
+    per_series = F.transform(ts, lambda s: F.when(
+        decode_production_type(s["mkt_psrtype"]["psr_type"], codes).isNotNull(),
+        F.coalesce(_points_of(s), F.lit(0))).otherwise(F.lit(0)))
+    return F.coalesce(F.aggregate(per_series, F.lit(0).cast("long"), lambda a, x: a + x.cast("long")),
+                      F.lit(0).cast("long"))
+
+
+def outcome_column(state: Column, is_object: Column, n_series: Column, n_points: Column,
+                   presence: dict[str, Column]) -> Column:
+    """The ordered outcome rules (see module docstring)."""
     ok = state == F.lit("OK")
-    all_fields = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"has_{f}"), F.lit(False))
-                                             for f in REQUIRED_FIELDS])
-    outcome = (F.when(state == F.lit("UNAVAILABLE"), F.lit("UNAVAILABLE"))
-               .when((state == F.lit("REJECTED")) | (ok & ~F.col("is_object")), F.lit("BAD_RESPONSE"))
-               .when((state == F.lit("EMPTY")) | (ok & (F.col("n_series") == 0)), F.lit("NO_DATA"))
-               .when(F.coalesce(F.col("n_records"), F.lit(0)) == 0, F.lit("MISSING_COLUMNS"))
-               .when(~all_fields, F.lit("MISSING_COLUMNS"))
-               .otherwise(F.lit("WRITTEN")))
+    all_fields = reduce(lambda a, b: a & b, [presence[f] for f in REQUIRED_FIELDS])
+    return (F.when(state == F.lit("UNAVAILABLE"), F.lit("UNAVAILABLE"))
+            .when((state == F.lit("REJECTED")) | (ok & ~is_object), F.lit("BAD_RESPONSE"))
+            .when((state == F.lit("EMPTY")) | (ok & (n_series == 0)), F.lit("NO_DATA"))
+            .when(~ok | (n_points == 0), F.lit("MISSING_COLUMNS"))
+            .when(~all_fields, F.lit("MISSING_COLUMNS"))
+            .otherwise(F.lit("WRITTEN")))
+
+
+def classify_outcomes(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
+    """Outcome, status, retry flag and generation row count of every fetch attempt.
+
+    Row-level: every figure comes from the parsed body with higher-order
+    functions, so classification needs no shuffle and also runs on streams.
+    ``n_rows`` is the number of generation rows a ``WRITTEN`` body yields
+    (null otherwise).
+    """
+    decoded = decode_responses(responses)
+    presence = field_presence()
+    outcome = outcome_column(F.col("fetch_state"), F.col("is_object"), F.col("n_series"),
+                             F.col("n_points"), presence)
     status = F.when(F.col("outcome").isin(*DONE_OUTCOMES), F.lit(1)).otherwise(F.lit(0))
-    return (j.withColumn("outcome", outcome)
+    return (decoded.withColumn("outcome", outcome)
             .withColumn("status", status.cast("int"))
             .withColumn("retry", F.col("status") == 0)
-            .drop("n_records", *[f"has_{f}" for f in REQUIRED_FIELDS]))
+            .withColumn("n_rows", F.when(F.col("outcome") == F.lit("WRITTEN"),
+                                         mapped_point_count("doc", codes)))
+            .drop("doc"))
 
 
 def normalize_responses(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:

@@ -65,24 +65,21 @@ def plan_backfill(requests: DataFrame, zones: DataFrame, responses: DataFrame,
     attempted = units.where(~skipped).select(*UNIT)
 
     chosen = newest_responses(responses, attempted)
-    classified = documents.classify_outcomes(chosen).select(*UNIT, "response_id", "outcome")
+    classified = documents.classify_outcomes(chosen).select(*UNIT, "response_id", "outcome", "n_rows")
     written = chosen.join(classified.where(F.col("outcome") == "WRITTEN").select("response_id"),
                           "response_id", "left_semi")
     rows = documents.normalize_responses(written)
-    counts = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("_n"))
 
-    report = (units.join(classified, UNIT, "left").join(counts, "response_id", "left")
-              .select(*UNIT, skipped.alias("_skip"), "outcome", "_n"))
     outcome = (F.when(F.col("_skip"), F.lit("SKIPPED"))
                .when(F.col("outcome").isNull(), F.lit("UNAVAILABLE"))
                .otherwise(F.col("outcome")))
-    report = report.select(*UNIT, outcome.alias("outcome")).join(
-        report.select(*UNIT, "_n"), UNIT, "left")
+    report = (units.join(classified, UNIT, "left")
+              .select(*UNIT, skipped.alias("_skip"), "outcome", "n_rows")
+              .select(*UNIT, outcome.alias("outcome"), "n_rows"))
     report = report.select(
         *UNIT, "outcome",
         F.when(F.col("outcome").isin(*DONE), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("status"),
-        F.when(F.col("outcome") == "WRITTEN", F.coalesce(F.col("_n"), F.lit(0)))
-        .cast("long").alias("n_rows"))
+        F.when(F.col("outcome") == "WRITTEN", F.col("n_rows")).cast("long").alias("n_rows"))
     empty = report.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
     gen = rows.select("zone", "year", "row_index", "production_type", "plant_name", "quantity",
                       "unit", "timestamp")
