@@ -1,0 +1,34 @@
+"""Per-unit state function of the late-arrival stream.
+
+Kept free of package imports so it can be shipped to Python workers by value
+(executors need not have the package installed).
+"""
+
+from __future__ import annotations
+
+LATE_AFTER_HOURS = 24.0
+OUTPUT_COLUMNS = ["response_id", "zone", "year", "fetched_at", "landed_at", "delay_hours",
+                  "superseded"]
+
+
+def flag_late(key, frames, state):
+    """Flag this batch's late files of one unit, and whether a newer fetch of the unit
+    had landed no later; the newest (fetched_at, id) seen is kept in ``state``."""
+    import pandas as pd
+
+    pdf = pd.concat(list(frames), ignore_index=True)
+    fetched = pdf["fetched_at"].astype("int64") // 1000
+    landed = pdf["landed_at"].astype("int64") // 1000
+    ids = pdf["response_id"].astype("int64")
+    best = tuple(state.get) if state.exists else None
+    keys = list(zip(fetched.tolist(), ids.tolist()))
+    superseded = []
+    for i, k in enumerate(keys):
+        newer = best is not None and best > k
+        if not newer:
+            newer = any(keys[j] > k and landed.iat[j] <= landed.iat[i] for j in range(len(keys)))
+        superseded.append(newer)
+    state.update(max(keys + ([best] if best is not None else [])))
+    delay = (landed - fetched) / 3.6e9
+    out = pdf.assign(delay_hours=delay.astype("float64"), superseded=superseded)
+    yield out[out["delay_hours"] > LATE_AFTER_HOURS][OUTPUT_COLUMNS]
