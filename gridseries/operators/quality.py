@@ -178,11 +178,24 @@ def zone_activity_violations(records: DataFrame, zones: DataFrame) -> DataFrame:
     return j.where(bad).select("zone", "year", "first_year", "last_year", "n_records")
 
 
-def approx_distinct_plants(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct plants per unit (HyperLogLog++), exact record count."""
-    return records.groupBy(*UNIT).agg(
-        F.approx_count_distinct("resource_mrid", rsd).cast("long").alias("n_plants"),
+def approx_distinct_plants(records: DataFrame, rsd: float = 0.005,
+                           exact_below: int = 200) -> DataFrame:
+    """Distinct plants per unit: a HyperLogLog++ estimate, made exact for small units.
+
+    The sketch is merged map-side, so a hot unit costs no shuffle.  Units whose
+    estimate is under ``exact_below`` are recounted exactly (distinct plant codes
+    of those units only), since a sketch may be off by one at small counts.
+    """
+    est = records.groupBy(*UNIT).agg(
+        F.approx_count_distinct("resource_mrid", rsd).cast("long").alias("_est"),
         F.count(F.lit(1)).alias("n_records"))
+    small = est.where(F.col("_est") < exact_below).select(*UNIT)
+    exact = (records.join(small, UNIT, "left_semi")
+             .where(F.col("resource_mrid").isNotNull())
+             .select(*UNIT, "resource_mrid").distinct()
+             .groupBy(*UNIT).agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, UNIT, "left")
+            .select(*UNIT, F.coalesce("_exact", "_est").cast("long").alias("n_plants"), "n_records"))
 
 
 def approx_quantity_quantiles(records: DataFrame, accuracy: int = 10000,
