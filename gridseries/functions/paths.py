@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# .../zone=<zone>/year=<year>/part-*.csv  (written by Spark's partitioned writer)
-PARTITIONED_PATH = r"(?:^|/)zone=([^/]+)/year=(-?[0-9]+)/part-[^/]*\.csv$"
+# .../zone=<zone>/year=<year>/part-*.csv  (written by Spark's partitioned writer;
+# header-only files of empty units are part-*.txt)
+PARTITIONED_PATH = r"(?:^|/)zone=([^/]+)/year=(-?[0-9]+)/part-[^/]*\.(?:csv|txt)$"
 # .../<zone>/<year>.csv  (one file per unit, older exports)
 LEGACY_PATH = r"(?:^|/)([^/]+)/(-?[0-9]+)\.csv$"
 

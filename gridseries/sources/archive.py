@@ -10,7 +10,9 @@ records JVM-side: a regular expression cuts records at line breaks outside
 quotes, then ``from_csv`` parses each record.  No Python runs per row.
 
 Writes use the CSV writer with ``partitionBy("zone", "year")`` and dynamic
-partition overwrite, so only the units present in a write are replaced.
+partition overwrite, so only the units present in a write are replaced.  A
+unit written with no rows gets a header-only ``part-*.txt`` file from the text
+writer, since Spark creates no folder for an empty partition.
 Timestamps are written and read as ``yyyy-MM-dd HH:mm:ss`` in the session time
 zone, which ``gridseries.session.build_session`` pins to UTC.
 """
@@ -40,8 +42,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
 }
+# Reading: an unquoted empty field is null, a quoted one ("") the empty string.
+# The null marker is set to a character that never occurs in the data so that
+# the parser's empty-string value is not also taken for null.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -98,8 +104,7 @@ def parse_archive_files(files: DataFrame) -> DataFrame:
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path`` as (file_path, csv_text, modified_at)."""
-    df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-          .text(path))
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("value").alias("csv_text"),
                      F.col("_metadata.file_modification_time").alias("modified_at"))
