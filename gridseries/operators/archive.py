@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.operators.joins import keep_matching
 from gridseries.sources.archive import (ARCHIVE_FIELDS, csv_records, describe_files,
                                         parse_archive_files, typed_archive_row)
 
@@ -58,7 +59,7 @@ def archive_index_gaps(files: DataFrame) -> DataFrame:
 def current_rows(files: DataFrame) -> DataFrame:
     """Typed rows of each unit's current file."""
     cur = current_files(files).select(F.col("current_path").alias("file_path"))
-    return parse_archive_files(files.join(cur, "file_path", "left_semi"))
+    return parse_archive_files(keep_matching(files, cur, ["file_path"]))
 
 
 def ledger_archive_consistency(current_status: DataFrame, files: DataFrame) -> DataFrame:

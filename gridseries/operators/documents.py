@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.codes import decode_production_type
 from gridseries.functions.timestamps import point_timestamp
+from gridseries.operators.joins import broadcast_if_small
 from gridseries.operators.rowindex import number_within_units
 
 DOCUMENT_SCHEMA = (
@@ -238,12 +239,13 @@ def normalize_responses(responses: DataFrame, codes: dict[str, str] | None = Non
 
 def latest_per_unit(responses: DataFrame, unit: tuple[str, ...] = ("zone", "year")) -> DataFrame:
     """Per unit the response with the latest ``fetched_at`` (ties: highest id), plus
-    ``n_fetches``.  A hash aggregate picks the id, then a semi join keeps the row,
-    so landing order never matters and no unit is sorted in one task."""
+    ``n_fetches``.  A hash aggregate picks the id over light columns only, then
+    the measured, small choice is broadcast to keep the wide rows (bodies) from
+    being shuffled; landing order never matters and no unit is sorted in one task."""
     chosen = responses.groupBy(*unit).agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"),
         F.count(F.lit(1)).alias("n_fetches"))
-    return responses.join(chosen, [*unit, "response_id"], "inner")
+    return responses.join(broadcast_if_small(chosen), [*unit, "response_id"], "inner")
 
 
 def normalize_response_bodies(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridseries.operators import documents
 from gridseries.operators import ledger as status_ops
+from gridseries.operators.joins import keep_matching
 from gridseries.operators import requests as request_ops
 from gridseries.operators.rowindex import number_by_global_order
 from gridseries.plans.responses import OUTCOMES_CTE_SQL, RESPONSE_GENERATION_CTE_SQL
@@ -49,7 +50,7 @@ class PlatformUnavailableError(RuntimeError):
 
 def newest_responses(responses: DataFrame, units: DataFrame) -> DataFrame:
     """Each unit's newest fetch result among ``responses`` (units without one are absent)."""
-    wanted = responses.join(units.select(*UNIT), UNIT, "left_semi")
+    wanted = keep_matching(responses, units, UNIT)
     return documents.latest_per_unit(wanted).drop("n_fetches")
 
 
@@ -245,3 +246,45 @@ def crash_safe_rerun(spark: SparkSession, base: str, run_id: int | None = None)
             .select(*UNIT, "outcome", "status", "n_rows",
                     F.coalesce("archive_rows", F.lit(0)).cast("long").alias("archive_rows"),
                     F.coalesce("ledger_entries", F.lit(0)).cast("long").alias("ledger_entries")))
+
+
+def backfill(spark: SparkSession, transport, output_path: str, years: list[int],
+             catalog: DataFrame, zones: list[str] | None = None, resume: bool = False,
+             run_id: int | None = None, ledger_seed_paths: tuple[str, ...] = (),
+             parallelism: int = 8, raise_on_unavailable: bool = True) -> DataFrame:
+    """Fetch and ingest every (zone, year) of ``years`` x ``zones`` into ``output_path``.
+
+    ``zones`` defaults to every catalog zone.  Without ``resume`` every unit of
+    the grid is first reset to pending; with it, units the ledger marks done are
+    skipped and never fetched.  Raw responses are stored once under
+    ``<output_path>/responses`` and the archive, ledger and report are derived
+    from that copy.  Returns the per-unit report.
+    """
+    from gridseries.sources.fetch import fetch_generation, store_responses
+
+    ledger = LedgerStore(spark, f"{output_path}/ledger", seed_paths=ledger_seed_paths)
+    if zones is None:
+        zones = [r["zone"] for r in catalog.select("zone").distinct().collect()]
+    if run_id is None:
+        last = ledger.read().agg(F.max("run_id").alias("m")).first()["m"]
+        run_id = int(last or 0) + 1
+    grid = [(i, run_id, z, int(y), resume) for i, (z, y) in
+            enumerate(((z, y) for y in dict.fromkeys(years) for z in dict.fromkeys(zones)), 1)]
+    requests = (spark.createDataFrame(grid, "request_id long, run_id long, zone string, year int, "
+                                            "resume boolean")
+                .withColumn("requested_at", F.current_timestamp()))
+
+    bad = request_ops.unsupported_zones(requests, catalog)
+    if not bad.isEmpty():
+        sample = [r["zone"] for r in bad.limit(10).collect()]
+        raise UnsupportedZoneError(f"unsupported zones requested, e.g. {sample!r}")
+    if not resume:
+        ledger.append(status_ops.reset_entries(requests, ledger.max_seq()), f"reset{run_id}")
+
+    pending = status_ops.pending_units(requests, ledger.read()).select(*UNIT)
+    fetched = fetch_generation(pending, transport, parallelism).withColumn(
+        "response_id", F.lit(run_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id())
+    stored = store_responses(spark, fetched.withColumn("landed_at", F.col("fetched_at")),
+                             f"{output_path}/responses/run={run_id}")
+    return run_backfill(spark, requests, catalog, stored, ledger, f"{output_path}/archive", run_id,
+                        raise_on_unavailable=raise_on_unavailable)
