@@ -63,3 +63,23 @@ def generation_with_zone_info(generation: DataFrame, zones: DataFrame) -> DataFr
             .select("zone", "year", "row_index", F.col("_z.country").alias("country"),
                     F.col("_z.area_name").alias("area_name"), "production_type", "quantity",
                     "timestamp"))
+
+
+def plant_capacity_estimate(generation: DataFrame, plant: str = "mrid", accuracy: int = 10000) -> DataFrame:
+    """Per zone, plant and year: the 99th percentile of reported output as an estimate of
+    installed capacity, the peak, the point count and the plant's most reported type.
+
+    Percentiles are approximate sketches merged map-side (rank error about
+    1/``accuracy`` of the points), so a plant with many points costs no sort.
+    """
+    rows = generation.where(F.col("quantity").isNotNull())
+    stats = rows.groupBy("zone", plant, "year").agg(
+        F.percentile_approx("quantity", 0.99, accuracy).alias("capacity_mw"),
+        F.max("quantity").alias("peak_mw"),
+        F.count(F.lit(1)).alias("n_points"))
+    types = (rows.groupBy("zone", plant, "year", "production_type").agg(F.count(F.lit(1)).alias("_c"))
+             .groupBy("zone", plant, "year")
+             .agg(F.min_by("production_type", F.struct(-F.col("_c"), F.col("production_type")))
+                  .alias("production_type")))
+    return stats.join(types, ["zone", plant, "year"], "left").select(
+        "zone", plant, "year", "production_type", "capacity_mw", "peak_mw", "n_points")

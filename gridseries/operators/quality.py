@@ -217,3 +217,26 @@ def dedupe_generation(generation: DataFrame) -> DataFrame:
     return (generation.groupBy(*values).agg(F.min("row_index").alias("row_index"))
             .select("zone", "year", "row_index", "production_type", "plant_name", "quantity",
                     "unit", "timestamp"))
+
+
+def series_completeness(records: DataFrame) -> DataFrame:
+    """Per plant series (zone, year, plant, resolution): distinct point times present
+    against the steps expected between its first and last point.
+
+    Only known resolutions and non-null timestamps count; ``completeness`` is
+    ``n_points / expected_points`` (1.0 for a gap-free series).
+    """
+    from gridseries.functions.timestamps import resolution_minutes
+
+    minutes = resolution_minutes("period_resolution")
+    rows = (records.where(F.col("timestamp").isNotNull())
+            .withColumn("_step", minutes).where(F.col("_step").isNotNull()))
+    agg = rows.groupBy("zone", "year", F.col("resource_mrid").alias("mrid"),
+                       F.col("period_resolution").alias("resolution"), "_step").agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.count_distinct("timestamp").alias("n_points"))
+    span_us = F.unix_micros("last_ts") - F.unix_micros("first_ts")
+    expected = (F.floor(span_us / (F.col("_step").cast("long") * F.lit(60_000_000))) + 1).cast("long")
+    return agg.select("zone", "year", "mrid", "resolution", "first_ts", "last_ts", "n_points",
+                      expected.alias("expected_points"),
+                      (F.col("n_points") / expected).alias("completeness"))

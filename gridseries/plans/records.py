@@ -429,3 +429,32 @@ SELECT g.zone, g.year, g.row_index, z.country, z.area_name, g.production_type, g
 FROM generation g LEFT JOIN bidding_zones z ON z.zone = g.zone
 """
 
+
+
+def plant_capacity_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated capacity (99th percentile output) of every plant per zone and year."""
+    rows = _energy_rows(spark, base).withColumnRenamed("resource_mrid", "mrid")
+    return energy.plant_capacity_estimate(rows)
+
+
+def series_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Share of expected time steps present in each plant's series."""
+    return quality.series_completeness(_records(spark, base))
+
+
+SERIES_COMPLETENESS_SQL = f"""
+WITH r AS (
+  SELECT g.*, s.minutes FROM gen_records g JOIN (SELECT * FROM {STEPS_SQL}) s
+    ON s.resolution = g.period_resolution
+  WHERE g.timestamp IS NOT NULL),
+a AS (
+  SELECT zone, year, resource_mrid AS mrid, period_resolution AS resolution, min(timestamp) AS first_ts,
+         max(timestamp) AS last_ts, count(DISTINCT timestamp) AS n_points, any_value(minutes) AS minutes
+  FROM r GROUP BY zone, year, resource_mrid, period_resolution)
+SELECT zone, year, mrid, resolution, first_ts, last_ts, n_points,
+       CAST(floor((epoch_us(last_ts) - epoch_us(first_ts)) / (minutes * 60000000.0)) + 1 AS BIGINT)
+         AS expected_points,
+       n_points / (floor((epoch_us(last_ts) - epoch_us(first_ts)) / (minutes * 60000000.0)) + 1)
+         AS completeness
+FROM a
+"""
