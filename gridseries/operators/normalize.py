@@ -44,6 +44,15 @@ GENERATION_SCHEMA = ("zone string, year int, row_index bigint, production_type s
                      "plant_name string, quantity double, unit string, timestamp timestamp")
 
 
+def union_records(*frames: DataFrame) -> DataFrame:
+    """One table from record sets with differing columns, matched by name; a column
+    missing from a set is null in its rows.  Order and repeats are kept."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def project_records(records: DataFrame, columns: dict[str, str] | None = None,
                     carry: tuple[str, ...] = ("record_id", "zone", "year")) -> DataFrame:
     """Keep the five relevant fields under their short names, carrying unit and order."""

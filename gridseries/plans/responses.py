@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.operators import documents
+from gridseries.operators import documents, normalize
 from gridseries.plans.common import CODES_SQL, STEPS_SQL
 from gridseries.session import new_run_dir
 from gridseries.sources.tables import read_table
@@ -305,7 +305,7 @@ def union_records(spark: SparkSession, base: str) -> DataFrame:
         F.col("unit").alias("quantity_measure_unit_name"),
         F.col("resolution").alias("period_resolution"),
         F.col("position").alias("point_position"), "timestamp", "start")
-    both = recs.unionByName(pts, allowMissingColumns=True)
+    both = normalize.union_records(recs, pts)
     return both.select("source", "source_id", "zone", "year", "psr_type", "resource_name",
                        "resource_mrid", "point_quantity", "quantity_measure_unit_name",
                        "period_resolution", "point_position", "timestamp")

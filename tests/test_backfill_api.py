@@ -59,3 +59,30 @@ def test_unknown_zone_fails_before_fetching(spark, scratch):
     with pytest.raises(b.UnsupportedZoneError):
         b.backfill(spark, MadeUpPlatform(), scratch, [2020], _catalog(spark), zones=["Z1", "z1"])
     assert not os.path.exists(os.path.join(scratch, "responses"))
+
+
+class FlakyPlatform(MadeUpPlatform):
+    """Made up for the test: the platform is down for zone Z1 only."""
+
+    def __call__(self, zone, start, end):
+        if zone == "Z1":
+            raise ConnectionError("down")
+        return super().__call__(zone, start, end)
+
+
+def test_interrupted_then_resumed_equals_one_clean_run(spark, scratch):
+    clean = os.path.join(scratch, "clean")
+    b.backfill(spark, MadeUpPlatform(), clean, [2020, 2021], _catalog(spark), zones=["Z1", "Z2"])
+    resumed = os.path.join(scratch, "resumed")
+    with pytest.raises(b.PlatformUnavailableError):
+        b.backfill(spark, FlakyPlatform(), resumed, [2020, 2021], _catalog(spark), zones=["Z1", "Z2"])
+    report = b.backfill(spark, MadeUpPlatform(), resumed, [2021, 2020], _catalog(spark),
+                        zones=["Z2", "Z1"], resume=True)
+    assert {r.outcome for r in report.where("zone = 'Z1'").collect()} == {"WRITTEN"}
+    # A task stops requesting after an outage, so some Z2 units may only be fetched now.
+    assert {r.outcome for r in report.where("zone = 'Z2'").collect()} <= {"SKIPPED", "NO_DATA"}
+
+    def archived(root):
+        return sorted(tuple(r) for r in store.read_units(spark, os.path.join(root, "archive")).collect())
+
+    assert archived(resumed) == archived(clean)
