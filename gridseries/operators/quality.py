@@ -178,24 +178,34 @@ def zone_activity_violations(records: DataFrame, zones: DataFrame) -> DataFrame:
     return j.where(bad).select("zone", "year", "first_year", "last_year", "n_records")
 
 
-def approx_distinct_plants(records: DataFrame, rsd: float = 0.005,
+def approx_distinct_plants(records: DataFrame, sketch: bool = False, rsd: float = 0.005,
                            exact_below: int = 200) -> DataFrame:
-    """Distinct plants per unit: a HyperLogLog++ estimate, made exact for small units.
+    """Distinct plants per unit and the record count.
 
-    The sketch is merged map-side, so a hot unit costs no shuffle.  Units whose
-    estimate is under ``exact_below`` are recounted exactly (distinct plant codes
-    of those units only), since a sketch may be off by one at small counts.
+    By default the count is exact through a map-side distinct of (unit, plant):
+    plants per unit number in the hundreds, so the shuffled distinct pairs are
+    far smaller than HyperLogLog registers (a fixed 12-48 KB sketch per unit in
+    every task).  With ``sketch=True`` a HyperLogLog++ estimate is used instead,
+    recounted exactly for units whose estimate is under ``exact_below``.
     """
-    est = records.groupBy(*UNIT).agg(
-        F.approx_count_distinct("resource_mrid", rsd).cast("long").alias("_est"),
-        F.count(F.lit(1)).alias("n_records"))
-    small = est.where(F.col("_est") < exact_below).select(*UNIT)
-    exact = (records.join(small, UNIT, "left_semi")
-             .where(F.col("resource_mrid").isNotNull())
+    counts = records.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("n_records"))
+    if sketch:
+        est = records.groupBy(*UNIT).agg(
+            F.approx_count_distinct("resource_mrid", rsd).cast("long").alias("_n"))
+        small = est.where(F.col("_n") < exact_below).select(*UNIT)
+        source = records.join(small, UNIT, "left_semi")
+    else:
+        est, source = None, records
+    exact = (source.where(F.col("resource_mrid").isNotNull())
              .select(*UNIT, "resource_mrid").distinct()
              .groupBy(*UNIT).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, UNIT, "left")
-            .select(*UNIT, F.coalesce("_exact", "_est").cast("long").alias("n_plants"), "n_records"))
+    out = counts.join(exact, UNIT, "left")
+    if est is not None:
+        out = out.join(est, UNIT, "left")
+        n_plants = F.coalesce("_exact", "_n")
+    else:
+        n_plants = F.coalesce("_exact", F.lit(0))
+    return out.select(*UNIT, n_plants.cast("long").alias("n_plants"), "n_records")
 
 
 def approx_quantity_quantiles(records: DataFrame, accuracy: int = 10000,
