@@ -51,3 +51,20 @@ def point_timestamp(start: Column | str, resolution: Column | str, position: Col
     """Timestamp of a point; null for an unknown resolution, unreadable start or null position."""
     minutes = resolution_minutes(resolution).cast("long") * (_col(position).cast("long") - F.lit(1))
     return F.timestamp_add("MINUTE", minutes, parse_period_start(start))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def format_utc(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp in UTC, whatever the session time zone is."""
+    t = _col(ts)
+    day = utc_date(t)
+    seconds = F.pmod(F.unix_seconds(t), F.lit(86400))
+    return F.when(t.isNotNull(), F.concat(
+        F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+        F.lpad((seconds / 3600).cast("int").cast("string"), 2, "0"), F.lit(":"),
+        F.lpad(((seconds % 3600) / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
+        F.lpad((seconds % 60).cast("int").cast("string"), 2, "0")))

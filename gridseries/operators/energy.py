@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridseries.functions.timestamps import resolution_hours
+from gridseries.functions.timestamps import resolution_hours, utc_date
 
 UNIT = ["zone", "year"]
 
@@ -51,7 +51,7 @@ def daily_peak_by_zone(generation: DataFrame) -> DataFrame:
     """Per zone and UTC day: the highest total output over plants and when it first occurred."""
     totals = (generation.where(F.col("timestamp").isNotNull() & F.col("quantity").isNotNull())
               .groupBy("zone", "timestamp").agg(F.sum("quantity").alias("total")))
-    return (totals.groupBy("zone", F.to_date("timestamp").alias("day"))
+    return (totals.groupBy("zone", utc_date("timestamp").alias("day"))
             .agg(F.max("total").alias("peak_mw"),
                  F.min_by("timestamp", F.struct(-F.col("total"), F.col("timestamp"))).alias("peak_at")))
 

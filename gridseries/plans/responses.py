@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.operators import documents, normalize
+from gridseries.functions.timestamps import utc_date
 from gridseries.plans.common import CODES_SQL, STEPS_SQL
 from gridseries.session import new_run_dir
 from gridseries.sources.tables import read_table
@@ -275,7 +276,7 @@ def landing_delay_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC fetch day: files, files landing over a day late, max and mean delay."""
     r = _responses(spark, base)
     delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1e6)
-    return (r.select(F.to_date("fetched_at").alias("day"), delay.alias("d"))
+    return (r.select(utc_date("fetched_at").alias("day"), delay.alias("d"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_files"), F.count_if(F.col("d") > 86400).alias("n_late"),
                  F.max("d").cast("double").alias("max_delay_s"),

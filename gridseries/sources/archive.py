@@ -13,8 +13,8 @@ Writes use the CSV writer with ``partitionBy("zone", "year")`` and dynamic
 partition overwrite, so only the units present in a write are replaced.  A
 unit written with no rows gets a header-only ``part-*.txt`` file from the text
 writer, since Spark creates no folder for an empty partition.
-Timestamps are written and read as ``yyyy-MM-dd HH:mm:ss`` in the session time
-zone, which ``gridseries.session.build_session`` pins to UTC.
+Timestamps are written and read as ``yyyy-MM-dd HH:mm:ss`` UTC text, whatever
+the session time zone is.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.functions.paths import archive_layout, path_year, path_zone
-from gridseries.functions.timestamps import parse_utc
+from gridseries.functions.timestamps import format_utc, parse_utc
 
 ARCHIVE_FIELDS = ["row_index", "production_type", "plant_name", "quantity", "unit", "timestamp"]
 ARCHIVE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in ARCHIVE_FIELDS)
@@ -40,7 +40,6 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": TIMESTAMP_FORMAT,
 }
 # Reading: an unquoted empty field is null, a quoted one ("") the empty string.
 # The null marker is set to a character that never occurs in the data so that
@@ -52,7 +51,6 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
@@ -125,7 +123,8 @@ def write_units(rows: DataFrame, path: str, empty_units: DataFrame | None = None
     """
     out = (rows.repartition("zone", "year", F.shiftright("row_index", bits))
            .sortWithinPartitions("zone", "year", "row_index")
-           .select("zone", "year", F.col("row_index").alias(""), *ARCHIVE_FIELDS[1:]))
+           .select("zone", "year", F.col("row_index").alias(""), *ARCHIVE_FIELDS[1:-1],
+                   format_utc("timestamp").alias("timestamp")))
     (out.write.partitionBy("zone", "year").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
      .options(**CSV_WRITE_OPTIONS).csv(path))
@@ -138,9 +137,10 @@ def write_units(rows: DataFrame, path: str, empty_units: DataFrame | None = None
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned archive back with the archive schema (zone stays text)."""
-    schema = ARCHIVE_SCHEMA + ", zone string, year int"
+    schema = ARCHIVE_SCHEMA.replace("timestamp timestamp", "timestamp string") + ", zone string, year int"
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    return df.select("zone", "year", *ARCHIVE_FIELDS)
+    return df.select("zone", "year", *ARCHIVE_FIELDS[:-1],
+                     parse_utc("timestamp", TIMESTAMP_FORMAT).alias("timestamp"))
 
 
 def write_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
@@ -149,13 +149,22 @@ def write_csv(df: DataFrame, path: str, index_column: str | None = None) -> None
     With ``index_column`` that column is written first under an empty name,
     like an unnamed row index.
     """
-    out = df
+    times = {name for name, dtype in df.dtypes if dtype == "timestamp"}
+    out = df.select(*[format_utc(c).alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
     if index_column is not None:
-        rest = [c for c in df.columns if c != index_column]
-        out = df.select(F.col(index_column).alias(""), *rest)
+        rest = [c for c in out.columns if c != index_column]
+        out = out.select(F.col(index_column).alias(""), *rest)
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV written by ``write_csv`` back with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read CSV written by ``write_csv`` back with an explicit schema (timestamps as UTC)."""
+    from pyspark.sql.types import StructType, TimestampType
+
+    struct = StructType.fromDDL(schema)
+    times = [f.name for f in struct.fields if isinstance(f.dataType, TimestampType)]
+    text_schema = ", ".join(f"`{f.name}` {'string' if f.name in times else f.dataType.simpleString()}"
+                            for f in struct.fields)
+    df = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(*[parse_utc(c, TIMESTAMP_FORMAT).alias(c) if c in times else F.col(f"`{c}`")
+                       for c in df.columns])
