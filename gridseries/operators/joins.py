@@ -17,6 +17,23 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return small
 
 
+def broadcast_measured(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` computed once into the session's checkpoint folder, then marked for
+    broadcast when it has at most ``max_rows`` rows, else returned for a shuffle join.
+
+    Unlike ``broadcast_if_small`` the measured table is not recomputed for the join,
+    so an aggregate over a large table is paid for once.  The saved copy is in the
+    shared folder, so a lost executor does not lose it.
+    """
+    from gridseries.session import checkpoint_root
+
+    checkpoint_root(small.sparkSession)
+    saved = small.checkpoint(eager=True)
+    if saved.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(saved)
+    return saved
+
+
 def keep_matching(wide: DataFrame, keys: DataFrame, on: list[str],
                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of ``wide`` whose ``on`` columns appear in ``keys``.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.codes import decode_production_type as decode_expr
 from gridseries.functions.codes import is_mapped_code
+from gridseries.operators.joins import broadcast_measured
 from gridseries.operators.rowindex import id_block, number_within_units
 
 UNIT = ["zone", "year"]
@@ -123,6 +124,29 @@ def normalize_generation(records: DataFrame, columns: dict[str, str] | None = No
     return kept.select(*cols)
 
 
+def passing_units(projected: DataFrame, unit: list[str] | None = None) -> DataFrame:
+    """The units whose every required field is non-null in at least one record."""
+    unit = UNIT if unit is None else unit
+    return check_required_columns(projected, unit).where("passes").select(*unit)
+
+
+def kept_records(records: DataFrame, columns: dict[str, str] | None = None,
+                 codes: dict[str, str] | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows ``normalize_generation`` keeps, without their row numbers.
+
+    For figures that do not need ``row_index`` (energy, peaks): the unit check
+    is one map-side aggregate to a table of one row per unit, which is saved and
+    broadcast after measuring it, so the records are filtered where they are read
+    and never shuffled or sorted for numbering.
+    """
+    projected = project_records(records, columns, carry=("zone", "year", *extra))
+    units = broadcast_measured(passing_units(projected))
+    kept = drop_unmapped(decode_production_type(projected, codes=codes))
+    cols = [c for c in GENERATION_COLUMNS if c != "row_index"] + list(extra)
+    return kept.join(units, UNIT, "left_semi").select(*cols)
+
+
 def unit_row_counts(records: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
     """Per unit: records read, whether the unit was rejected, rows kept and dropped.
 

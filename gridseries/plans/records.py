@@ -345,7 +345,7 @@ def approx_quantity_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # --- energy figures -------------------------------------------------------------------
 
 def _energy_rows(spark: SparkSession, base: str) -> DataFrame:
-    return generation_rows(spark, base, extra=("period_resolution", "resource_mrid"))
+    return normalize.kept_records(_records(spark, base), extra=("period_resolution", "resource_mrid"))
 
 
 def energy_by_type_year(spark: SparkSession, base: str) -> DataFrame:
@@ -402,7 +402,7 @@ SELECT zone, year, CAST(rk AS INTEGER) AS rank, mrid, energy_mwh FROM r WHERE rk
 
 def daily_peak_by_zone(spark: SparkSession, base: str) -> DataFrame:
     """Each zone's highest total output per UTC day and when it first occurred."""
-    return energy.daily_peak_by_zone(generation_rows(spark, base))
+    return energy.daily_peak_by_zone(normalize.kept_records(_records(spark, base)))
 
 
 DAILY_PEAK_BY_ZONE_SQL = f"""
