@@ -11,16 +11,11 @@ the small per-block count table is windowed per unit.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def number_within_units(df: DataFrame, unit: Sequence[str], block: Column,
                         order: Sequence[str | Column], name: str = "row_index",
                         unit_flags: dict[str, Column] | None = None) -> DataFrame:
@@ -33,6 +28,12 @@ def number_within_units(df: DataFrame, unit: Sequence[str], block: Column,
     ``unit_flags`` maps output names to boolean columns; each output column is
     true when the flag is true for at least one row of the unit.  They are
     computed on the same small per-block table, so no extra pass is needed.
+
+    Rows and block offsets meet on one struct key (unit columns and block): a
+    struct compares null fields as equal, and the rows are already hash
+    partitioned on that key by the numbering window, so when the offsets are too
+    large to broadcast only they are shuffled, never the rows a second time.
+    The result stays partitioned by unit and block.
     """
     unit = list(unit)
     unit_flags = unit_flags or {}
@@ -48,17 +49,18 @@ def number_within_units(df: DataFrame, unit: Sequence[str], block: Column,
               .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy(*unit)
     offsets = counts.select(
-        *unit, "_blk",
+        F.struct(*unit, "_blk").alias("_k"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[(F.max(f"_f_{f}").over(whole) == 1).alias(f) for f in unit_flags],
     )
 
-    local = F.row_number().over(Window.partitionBy(*unit, "_blk").orderBy(*order)) - 1
-    rows = flagged.drop(*[f"_f_{f}" for f in unit_flags]).withColumn("_local", local)
-    keys = [*unit, "_blk"]
-    o = offsets.alias("_o")
-    joined = rows.alias("_r").join(o, _null_safe_keys(rows.alias("_r"), o, keys), "inner")
-    out_cols = [F.col(f"_r.{c}") for c in df.columns]
+    rest = [c for c in df.columns if c not in unit]
+    order = [F.col("_k")[o] if isinstance(o, str) and o in unit else o for o in order]
+    local = F.row_number().over(Window.partitionBy("_k").orderBy(*order)) - 1
+    rows = (flagged.select(F.struct(*unit, "_blk").alias("_k"), *[F.col(f"`{c}`") for c in rest])
+            .withColumn("_local", local))
+    joined = rows.alias("_r").join(offsets.alias("_o"), F.col("_r._k") == F.col("_o._k"), "inner")
+    out_cols = [F.col("_r._k")[c].alias(c) if c in unit else F.col(f"_r.`{c}`") for c in df.columns]
     return joined.select(
         *out_cols,
         (F.col("_o._off") + F.col("_r._local")).cast("long").alias(name),
