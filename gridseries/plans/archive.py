@@ -213,3 +213,36 @@ SELECT b.zone, b.year, b.row_index, b.production_type, b.plant_name, b.quantity,
        b.timestamp, 'archive'
 FROM base b ANTI JOIN new_units n ON n.zone = b.zone AND n.year = b.year
 """
+
+
+def unit_status_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard row per valid requested unit: current status and last outcome from the
+    ledger, fetch attempts, and whether a current export exists with its row count."""
+    from gridseries.operators.snapshot import unit_status_snapshot as snapshot
+
+    return snapshot(read_table(spark, base, "unit_requests"), read_table(spark, base, "bidding_zones"),
+                    read_table(spark, base, "status_ledger"), read_table(spark, base, "api_responses"),
+                    _files(spark, base))
+
+
+UNIT_STATUS_SNAPSHOT_SQL = f"""
+WITH {ARCHIVE_ROWS_CTE_SQL},
+cur AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone, year ORDER BY entry_seq DESC) AS rk
+  FROM status_ledger) WHERE rk = 1),
+units AS (
+  SELECT zone, year, count(DISTINCT run_id) AS n_runs, min(requested_at) AS first_requested
+  FROM unit_requests WHERE zone IN (SELECT zone FROM bidding_zones) GROUP BY zone, year),
+fetches AS (
+  SELECT zone, year, count(*) AS n_fetches, max(fetched_at) AS last_fetched_at
+  FROM api_responses GROUP BY zone, year)
+SELECT u.zone, u.year, u.n_runs, u.first_requested,
+       CAST(coalesce(c.status, 0) AS INTEGER) AS status, c.outcome AS last_outcome,
+       c.run_id AS last_run_id, c.n_rows, c.logged_at AS last_logged_at,
+       coalesce(f.n_fetches, 0) AS n_fetches, f.last_fetched_at,
+       a.current_path IS NOT NULL AS has_archive, a.file_rows AS archive_rows, a.current_path
+FROM units u
+LEFT JOIN cur c ON c.zone = u.zone AND c.year = u.year
+LEFT JOIN fetches f ON f.zone = u.zone AND f.year = u.year
+LEFT JOIN current_file a ON a.zone = u.zone AND a.year = u.year
+"""

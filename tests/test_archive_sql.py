@@ -17,6 +17,7 @@ CASES = {
     "export_csv": (a.export_csv, a.EXPORT_CSV_SQL),
     "rewrite_archive": (a.rewrite_archive, a.REWRITE_ARCHIVE_SQL),
     "upsert_archive": (a.upsert_archive, a.UPSERT_ARCHIVE_SQL),
+    "unit_status_snapshot": (a.unit_status_snapshot, a.UNIT_STATUS_SNAPSHOT_SQL),
 }
 
 
