@@ -8,7 +8,10 @@ handled, so a restarted query continues after the last handled file.
 Every ``foreachBatch`` writer here is idempotent per batch: its outputs go to
 ``.../batch=<id>`` folders written with overwrite, and reads of earlier state
 skip the current batch.  A batch replayed after a crash therefore replaces its
-own partial output instead of adding to it.
+own partial output instead of adding to it.  Each batch also leaves a small
+state for the next one (the current decision per unit, a one-row progress
+record), so a batch reads state the size of the unit table, not the stream's
+whole history.
 """
 
 from __future__ import annotations
@@ -52,25 +55,66 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _previous_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
+    """What batch ``batch_id - 1`` left in ``path`` for its successor, or None.
+
+    Batch ids of a query rise by one and a failed batch is replayed under its own
+    id, so a batch that ran to the end always finds its predecessor's state; each
+    batch then reads one small state instead of the whole history.
+    """
+    if batch_id <= 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/batch={batch_id - 1}")
+    except AnalysisException:
+        return None
+
+
+PROGRESS_SCHEMA = "n_handled bigint, last_seq bigint"
+
+
+def _progress(spark: SparkSession, output_path: str, batch_id: int,
+              recount) -> tuple[int, int]:
+    """(responses handled, highest entry number) before ``batch_id``: from the previous
+    batch's progress record, else ``recount()`` over the full history."""
+    prev = _previous_batch(spark, f"{output_path}/progress", PROGRESS_SCHEMA, batch_id)
+    row = prev.first() if prev is not None else None
+    if row is None:
+        return recount()
+    return int(row["n_handled"]), int(row["last_seq"])
+
+
+def _write_progress(spark: SparkSession, output_path: str, batch_id: int,
+                    n_handled: int, last_seq: int) -> None:
+    one = spark.createDataFrame([(n_handled, last_seq)], PROGRESS_SCHEMA)
+    _write_batch(one.coalesce(1), f"{output_path}/progress", batch_id)
+
+
 # --- the ingest stream ----------------------------------------------------------------
 
 DECISION_SCHEMA = ("zone string, year int, response_id bigint, fetched_at timestamp, "
                    "outcome string, status int, n_rows bigint")
+DECISION_COLUMNS = [*UNIT, "response_id", "fetched_at", "outcome", "status", "n_rows"]
 
 
 def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str,
                   ledger: LedgerStore) -> None:
-    decisions_path = f"{output_path}/decisions"
+    decisions_path, current_path = f"{output_path}/decisions", f"{output_path}/current"
     candidates = documents.latest_per_unit(batch).drop("n_fetches")
-    prior = _earlier_batches(spark, decisions_path, DECISION_SCHEMA, batch_id)
+    # The current decision per unit (one row per unit) as the previous batch left it;
+    # rebuilt from all earlier decisions only when that state is missing.
+    prior = _previous_batch(spark, current_path, DECISION_SCHEMA, batch_id)
+    if prior is None:
+        earlier = _earlier_batches(spark, decisions_path, DECISION_SCHEMA, batch_id)
+        if earlier is not None:
+            prior = documents.latest_per_unit(earlier).select(*DECISION_COLUMNS)
     if prior is not None:
-        current = prior.groupBy(*UNIT).agg(F.max(F.struct("fetched_at", "response_id")).alias("_cur"))
+        current = prior.select(*UNIT, F.struct("fetched_at", "response_id").alias("_cur"))
         candidates = (candidates.join(current, UNIT, "left")
                       .where(F.col("_cur").isNull()
                              | (F.struct("fetched_at", "response_id") > F.col("_cur")))
                       .drop("_cur"))
-    classified = documents.classify_outcomes(candidates).select(
-        *UNIT, "response_id", "fetched_at", "outcome", "status", "n_rows").checkpoint()
+    classified = documents.classify_outcomes(candidates).select(*DECISION_COLUMNS).checkpoint()
 
     written = candidates.join(classified.where(F.col("outcome") == "WRITTEN").select("response_id"),
                               "response_id", "left_semi")
@@ -79,12 +123,18 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_p
     store.write_units(rows, f"{output_path}/archive", empty_units=empty)
 
     _write_batch(classified, decisions_path, batch_id)
-    entries = number_by_global_order(classified, ["year", "zone"], "entry_seq",
-                                     start=ledger.max_seq() + 1)
+    merged = classified if prior is None else prior.unionByName(classified)
+    _write_batch(documents.latest_per_unit(merged).select(*DECISION_COLUMNS), current_path, batch_id)
+
+    n_handled, last_seq = _progress(spark, output_path, batch_id,
+                                    lambda: (0, ledger.max_seq()))
+    n_new = classified.count()
+    entries = number_by_global_order(classified, ["year", "zone"], "entry_seq", start=last_seq + 1)
     ledger.append(entries.select("entry_seq", F.lit(None).cast("long").alias("run_id"), *UNIT,
                                  "outcome", "status", "n_rows",
                                  F.current_timestamp().alias("logged_at")),
                   f"stream-{batch_id}")
+    _write_progress(spark, output_path, batch_id, n_handled + n_new, last_seq + n_new)
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
@@ -181,23 +231,28 @@ ENTRY_SCHEMA = ("response_id bigint, zone string, year int, outcome string, stat
 def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str,
                   ledger: LedgerStore) -> None:
     entries_path = f"{output_path}/entries"
-    prior = _earlier_batches(spark, entries_path, ENTRY_SCHEMA, batch_id)
-    done = 0
-    last_seq = 0
-    if prior is not None:
+
+    def recount() -> tuple[int, int]:
+        prior = _earlier_batches(spark, entries_path, ENTRY_SCHEMA, batch_id)
+        if prior is None:
+            return 0, 0
         row = prior.agg(F.count(F.lit(1)).alias("n"), F.max("entry_seq").alias("m")).first()
-        done, last_seq = int(row["n"]), int(row["m"] or 0)
+        return int(row["n"]), int(row["m"] or 0)
+
+    done, last_seq = _progress(spark, output_path, batch_id, recount)
     classified = documents.classify_outcomes(batch).select(
         "response_id", *UNIT, "landed_at", "outcome", "status", "n_rows")
     ranked = number_by_global_order(classified, ["landed_at", "response_id"], "_rank", bits=32)
     entries = ranked.select("response_id", *UNIT, "outcome", "status", "n_rows",
                             (F.col("_rank") + done).alias("entry_rank"),
                             (F.col("_rank") + last_seq).alias("entry_seq")).checkpoint()
+    n_new = entries.count()
     _write_batch(entries, entries_path, batch_id)
     ledger.append(entries.select("entry_seq", F.lit(None).cast("long").alias("run_id"), *UNIT,
                                  "outcome", "status", "n_rows",
                                  F.current_timestamp().alias("logged_at")),
                   f"stream-{batch_id}")
+    _write_progress(spark, output_path, batch_id, done + n_new, last_seq + n_new)
 
 
 def stream_ledger_append(spark: SparkSession, landing_path: str, output_path: str,
