@@ -70,14 +70,27 @@ def attempt_history(ledger: DataFrame) -> DataFrame:
         F.min(F.when(F.col("status") == 1, F.col("logged_at"))).alias("first_done_at"))
 
 
-def status_regressions(ledger: DataFrame) -> DataFrame:
-    """Entries with status 0 whose previous entry of the same unit had status 1."""
-    order = Window.partitionBy(*UNIT).orderBy("entry_seq")
-    prev = ledger.select("entry_seq", *UNIT, "run_id", "outcome", "status",
-                         F.lag("status").over(order).alias("_prev_status"),
-                         F.lag("outcome").over(order).alias("prev_outcome"))
-    return (prev.where((F.col("status") == 0) & (F.col("_prev_status") == 1))
-            .select("entry_seq", *UNIT, "run_id", "outcome", "prev_outcome"))
+def status_regressions(ledger: DataFrame, bits: int = 16) -> DataFrame:
+    """Entries with status 0 whose previous entry of the same unit had status 1.
+
+    Skew-safe: entries are ordered within (unit, block of ``2**bits`` sequence
+    numbers), so a unit holding a large share of the ledger is spread over many
+    tasks.  The first entry of a block takes as predecessor the last entry of the
+    unit's previous non-empty block, found on a per-block summary table.
+    """
+    key = F.struct(*UNIT, F.shiftright("entry_seq", bits).alias("_blk"))
+    rows = ledger.select(key.alias("_k"), "entry_seq", "run_id", "outcome", "status")
+    last = F.struct("status", "outcome")
+    in_block = rows.withColumn(
+        "_prev", F.lag(last).over(Window.partitionBy("_k").orderBy("entry_seq")))
+    blocks = rows.groupBy("_k").agg(F.max_by(last, "entry_seq").alias("_last"))
+    unit_order = Window.partitionBy(*[F.col("_k")[c] for c in UNIT]).orderBy(F.col("_k._blk"))
+    before = blocks.select(F.col("_k").alias("_bk"), F.lag("_last").over(unit_order).alias("_before"))
+    j = in_block.join(before, F.col("_k") == F.col("_bk"), "inner")
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    return (j.where((F.col("status") == 0) & (prev["status"] == 1))
+            .select("entry_seq", *[F.col("_k")[c].alias(c) for c in UNIT], "run_id", "outcome",
+                    prev["outcome"].alias("prev_outcome")))
 
 
 def ingest_report(ledger: DataFrame) -> DataFrame:

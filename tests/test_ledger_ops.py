@@ -50,3 +50,35 @@ def test_reset_appends_pending_after_every_entry(spark, scratch):
     assert current[("B", 2020)] == 0 and current[("E", 2021)] == 0
     store.append(entries, "reset")
     assert store.read().count() == 7
+
+
+def _regressions_by_hand(rows):
+    by_unit = {}
+    for r in sorted(rows, key=lambda r: r[0]):
+        by_unit.setdefault((r[2], r[3]), []).append(r)
+    out = set()
+    for entries in by_unit.values():
+        for prev, cur in zip(entries, entries[1:]):
+            if cur[5] == 0 and prev[5] == 1:
+                out.add((cur[0], cur[2], cur[3], cur[1], cur[4], prev[4]))
+    return out
+
+
+def test_regressions_across_sequence_blocks(spark):
+    # Made-up history: one hot unit with many entries and gaps in entry_seq, so that
+    # with tiny blocks predecessors often sit in an earlier (not adjacent) block.
+    outcomes = [("WRITTEN", 1), ("BAD_RESPONSE", 0), ("NO_DATA", 1), ("PENDING", 0),
+                ("UNAVAILABLE", 0)]
+    rows = []
+    seq = 0
+    for i in range(60):
+        seq += 1 + (i % 4) * 3
+        zone, year = ("HOT", 2020) if i % 5 else ("COLD", 2021 + i % 2)
+        outcome, status = outcomes[(i * 7) % len(outcomes)]
+        rows.append((seq, i // 10, zone, year, outcome, status, None, T))
+    df = spark.createDataFrame(rows, LEDGER).repartition(4)
+    expected = _regressions_by_hand(rows)
+    assert expected
+    for bits in (0, 1, 3, 16):
+        got = {tuple(r) for r in status_ops.status_regressions(df, bits=bits).collect()}
+        assert got == expected, bits
