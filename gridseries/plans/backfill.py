@@ -172,10 +172,12 @@ def backfill_rounds(responses: DataFrame, ledger: DataFrame) -> DataFrame:
     response (in fetch order) until it is done or its responses run out.
 
     Computed without iterating: a unit's attempts stop at its first response with
-    status 1, so two hash aggregates give the count and the final outcome.
+    status 1, so two hash aggregates give the count and the final outcome.  The
+    narrow classified table is saved once (bodies are parsed a single time) and
+    both aggregates read it.
     """
     classified = documents.classify_outcomes(responses).select(
-        *UNIT, "response_id", "fetched_at", "outcome", "status")
+        *UNIT, "response_id", "fetched_at", "outcome", "status").checkpoint()
     key = F.struct("fetched_at", "response_id")
     per_unit = classified.groupBy(*UNIT).agg(
         F.min(F.when(F.col("status") == 1, key)).alias("_first_done"))
