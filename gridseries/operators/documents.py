@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from gridseries.functions.codes import decode_production_type
 from gridseries.functions.timestamps import point_timestamp
 from gridseries.operators.joins import broadcast_if_small
-from gridseries.operators.rowindex import number_within_units
 
 DOCUMENT_SCHEMA = (
     "zone string, year int, time_series array<struct<"
@@ -50,7 +49,8 @@ DONE_OUTCOMES = ("WRITTEN", "NO_DATA")
 
 
 def _size0(c: Column) -> Column:
-    return F.coalesce(F.size(c), F.lit(0))
+    """Length of an array, 0 for a null array (whatever the legacy size-of-null setting)."""
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
 def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
@@ -72,7 +72,6 @@ def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
     empty = (body.isNull() | (trimmed == F.lit("")) | (trimmed == F.lit("null"))
              | (is_object & ~has_ts_key) | (parsed & (_size0(ts) == 0)))
     periods = F.transform(ts, lambda s: _size0(s["period"]))
-    points = F.flatten(F.transform(ts, lambda s: F.transform(s["period"], lambda p: _size0(p["point"]))))
     out = out.select(
         *[c for c in responses.columns if c != "body" or keep_body],
         "doc",
@@ -82,8 +81,8 @@ def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
         F.when(parsed, _size0(ts)).otherwise(F.lit(0)).cast("int").alias("n_series"),
         F.when(parsed, F.coalesce(F.aggregate(periods, F.lit(0), lambda a, x: a + x), F.lit(0)))
         .otherwise(F.lit(0)).cast("int").alias("n_periods"),
-        F.when(parsed, F.coalesce(F.aggregate(points, F.lit(0).cast("long"),
-                                              lambda a, x: a + x.cast("long")), F.lit(0)))
+        F.when(parsed, F.coalesce(F.aggregate(ts, F.lit(0).cast("long"), lambda a, s: a + F.coalesce(
+            _points_of(s), F.lit(0)).cast("long")), F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("n_points"),
     )
     return out
@@ -217,24 +216,50 @@ def classify_outcomes(responses: DataFrame, codes: dict[str, str] | None = None)
             .drop("doc"))
 
 
+def _running_starts(counts: Column) -> Column:
+    """Start offset of each element of an array of counts: the sum of those before it."""
+    return F.transform(counts, lambda c, i: F.aggregate(
+        F.slice(counts, 1, i), F.lit(0).cast("long"), lambda a, x: a + x.cast("long")))
+
+
 def normalize_responses(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
-    """Generation rows of each given response, treating every response as its own unit.
+    """Generation rows of each given OK response, treating every response as its own unit.
 
     Points are numbered from 0 in body order (series, period, point) before
     unmapped codes are dropped; a response whose points all lack a required
-    field, or that has no points, gives no rows.  Numbering is blocked by
-    series, so one huge body is still spread over many tasks.
+    field, or that has no points, gives no rows.  A body is one row, so the
+    number of a point is worked out inside that row: the start offset of its
+    series (points of the series before it) plus that of its period plus its
+    position.  Each body is parsed once and nothing is shuffled; writers that
+    need a large body spread over tasks repartition its rows by row-index block.
     """
-    recs = _records_of_points(response_points(responses))
-    flags = {f"has_{f}": F.col(f).isNotNull() for f in REQUIRED_FIELDS}
-    numbered = number_within_units(recs, ["response_id"], F.col("series_pos"),
-                                   POSITION_COLUMNS, unit_flags=flags)
-    passes = reduce(lambda a, b: a & b, [F.col(f) for f in flags])
-    kept = (numbered.where(passes)
-            .withColumn("production_type", decode_production_type("production_type", codes))
-            .where(F.col("production_type").isNotNull()))
-    return kept.select("zone", "year", "response_id", "row_index", "production_type",
-                       "plant_name", "quantity", "unit", "timestamp")
+    decoded = decode_responses(responses.where(F.col("fetch_state") == F.lit("OK")))
+    presence = field_presence()
+    passes = reduce(lambda a, b: a & b, [presence[f] for f in REQUIRED_FIELDS],
+                    F.col("is_object") & (F.col("n_points") > 0))
+    ts = F.col("doc.time_series")
+    carry = ["response_id", "zone", "year"]
+    docs = decoded.where(passes).select(
+        *carry, _running_starts(F.transform(ts, lambda x: F.coalesce(_points_of(x), F.lit(0))))
+        .alias("_starts"), F.posexplode(ts).alias("_spos", "s"))
+    periods = docs.select(
+        *carry, F.element_at("_starts", F.col("_spos") + 1).alias("_soff"),
+        F.col("s.mkt_psrtype.psr_type").alias("production_type"),
+        F.col("s.mkt_psrtype.power_system_resources.name").alias("plant_name"),
+        F.col("s.quantity_measure_unit_name").alias("unit"),
+        _running_starts(F.transform(F.col("s.period"), lambda p: _size0(p["point"]))).alias("_pstarts"),
+        F.posexplode(F.col("s.period")).alias("_ppos", "p"))
+    points = periods.select(
+        *carry, "production_type", "plant_name", "unit",
+        (F.col("_soff") + F.element_at("_pstarts", F.col("_ppos") + 1)).alias("_off"),
+        F.col("p.start").alias("_start"), F.col("p.resolution").alias("_res"),
+        F.posexplode(F.col("p.point")).alias("_pos", "pt"))
+    rows = points.select(
+        "zone", "year", "response_id", (F.col("_off") + F.col("_pos")).cast("long").alias("row_index"),
+        decode_production_type("production_type", codes).alias("production_type"),
+        "plant_name", F.col("pt.quantity").alias("quantity"), "unit",
+        point_timestamp(F.col("_start"), F.col("_res"), F.col("pt.position")).alias("timestamp"))
+    return rows.where(F.col("production_type").isNotNull())
 
 
 def latest_per_unit(responses: DataFrame, unit: tuple[str, ...] = ("zone", "year")) -> DataFrame:

@@ -66,3 +66,45 @@ def test_normalized_rows_of_a_body_number_before_dropping(spark):
     rows = documents.normalize_responses(_responses(spark, [("OK", body)])).collect()
     assert sorted((r.row_index, r.production_type, r.quantity) for r in rows) == [
         (0, "Biomass", 1.0), (1, "Biomass", 2.0), (4, "Solar", None)]
+
+
+def _rows_by_hand(series_list, labels):
+    """Enumerate a body's points in order, numbering all, keeping mapped codes."""
+    out, k = [], 0
+    for s in series_list:
+        for p in ((s or {}).get("period") or []):
+            for pt in ((p or {}).get("point") or []):
+                code = s["mkt_psrtype"]["psr_type"]
+                if code in labels:
+                    out.append((k, labels[code], pt["quantity"]))
+                k += 1
+    return out
+
+
+def test_row_numbers_follow_body_order_across_odd_shapes(spark):
+    # Made-up body: empty and missing point lists, a null series, a series without
+    # periods and an unmapped code in the middle, so numbering must skip nothing.
+    first = _series(points=((1, 1.0), (2, 2.0)))
+    first["period"] += [{"start": "2020-01-02T00:00Z", "resolution": "PT60M", "point": []},
+                        {"start": "2020-01-03T00:00Z", "resolution": "PT60M"},
+                        {"start": "2020-01-04T00:00Z", "resolution": "PT7M",
+                         "point": [{"position": 1, "quantity": 3.0}]}]
+    bare = _series(code="B16")
+    del bare["period"]
+    series_list = [first, None, bare, _series(code="A04", points=((1, 4.0), (2, 5.0))),
+                   _series(code="B16", points=((1, 6.0), (3, 7.0), (2, 8.0)))]
+    body = _doc(series_list)
+    got = sorted((r.row_index, r.production_type, r.quantity)
+                 for r in documents.normalize_responses(_responses(spark, [("OK", body)])).collect())
+    expected = _rows_by_hand(series_list, {"B01": "Biomass", "B16": "Solar"})
+    assert got == expected
+    assert [k for k, _, _ in got] == [0, 1, 2, 5, 6, 7]
+
+
+def test_null_series_element_does_not_hide_points(spark):
+    # Made-up body whose series list holds a null element beside a full series.
+    df = _responses(spark, [("OK", _doc([None, _series()]))])
+    decoded = documents.decode_responses(df).first()
+    assert (decoded.n_series, decoded.n_periods, decoded.n_points) == (2, 1, 2)
+    classified = documents.classify_outcomes(df).first()
+    assert (classified.outcome, classified.n_rows) == ("WRITTEN", 2)
