@@ -56,6 +56,20 @@ def daily_peak_by_zone(generation: DataFrame) -> DataFrame:
                  F.min_by("timestamp", F.struct(-F.col("total"), F.col("timestamp"))).alias("peak_at")))
 
 
+def hourly_output_profile(generation: DataFrame) -> DataFrame:
+    """Average daily shape of output: per zone, production type and UTC hour of day,
+    the mean and peak quantity of the points at that hour and their count.
+
+    Points without a timestamp or quantity carry no hour or value and are left out;
+    one hash aggregate with map-side combining, so a hot zone is reduced in place.
+    """
+    hour = (F.floor(F.unix_seconds("timestamp") / F.lit(3600)) % F.lit(24)).cast("int")
+    rows = generation.where(F.col("timestamp").isNotNull() & F.col("quantity").isNotNull())
+    return (rows.groupBy("zone", "production_type", hour.alias("hour"))
+            .agg(F.avg("quantity").alias("mean_mw"), F.max("quantity").alias("peak_mw"),
+                 F.count(F.lit(1)).alias("n_points")))
+
+
 def generation_with_zone_info(generation: DataFrame, zones: DataFrame) -> DataFrame:
     """Generation rows with the zone's country and area name; no row is dropped or repeated."""
     catalog = zones.groupBy("zone").agg(F.min(F.struct("country", "area_name")).alias("_z"))

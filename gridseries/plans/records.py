@@ -437,6 +437,20 @@ def plant_capacity_estimate(spark: SparkSession, base: str) -> DataFrame:
     return energy.plant_capacity_estimate(rows)
 
 
+def hourly_output_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and peak output per zone, production type and UTC hour of day."""
+    return energy.hourly_output_profile(normalize.kept_records(_records(spark, base)))
+
+
+HOURLY_OUTPUT_PROFILE_SQL = f"""
+WITH {GENERATION_CTE_SQL}
+SELECT zone, production_type, CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour,
+       avg(quantity) AS mean_mw, max(quantity) AS peak_mw, count(*) AS n_points
+FROM generation WHERE timestamp IS NOT NULL AND quantity IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
 def series_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Share of expected time steps present in each plant's series."""
     return quality.series_completeness(_records(spark, base))
