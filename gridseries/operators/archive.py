@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.paths import archive_layout, path_year, path_zone
 from gridseries.operators.joins import keep_matching
-from gridseries.sources.archive import (ARCHIVE_FIELDS, csv_records, describe_files,
-                                        parse_archive_files, typed_archive_row)
+from gridseries.sources.archive import (ARCHIVE_FIELDS, csv_records, data_record_count,
+                                        describe_files, parse_archive_files, typed_archive_row)
 
 UNIT = ["zone", "year"]
 
@@ -23,20 +24,38 @@ def archive_layout_audit(files: DataFrame) -> DataFrame:
                                         "header_only")
 
 
+def current_paths(files: DataFrame) -> DataFrame:
+    """Per unit of a known layout: number of files and the current file's path.
+
+    Reads only paths and modification times, so the file texts are not scanned.
+    """
+    described = files.select(
+        "file_path", "modified_at", archive_layout("file_path").alias("layout"),
+        path_zone("file_path").alias("zone"), path_year("file_path").alias("year"))
+    return (described.where(F.col("layout") != F.lit("unknown"))
+            .groupBy(*UNIT).agg(
+                F.count(F.lit(1)).alias("n_files"),
+                F.max_by("file_path", F.struct("modified_at", "file_path")).alias("current_path")))
+
+
 def current_files(files: DataFrame) -> DataFrame:
-    """Per unit of a known layout: number of files and the current one with its row count."""
-    described = describe_files(files).where(F.col("layout") != F.lit("unknown"))
-    pick = F.struct("modified_at", "file_path")
-    return described.groupBy(*UNIT).agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.max_by(F.struct("file_path", "n_rows"), pick).alias("_cur"),
-    ).select(*UNIT, "n_files", F.col("_cur.file_path").alias("current_path"),
-             F.col("_cur.n_rows").alias("file_rows"))
+    """Per unit of a known layout: number of files and the current one with its row count.
+
+    Records are counted in the current files only: the choice is made on paths
+    and times, and just the chosen texts are read and split.
+    """
+    picked = current_paths(files)
+    texts = keep_matching(files.select("file_path", "csv_text"),
+                          picked.select(F.col("current_path").alias("file_path")), ["file_path"])
+    counts = texts.select(F.col("file_path").alias("current_path"),
+                          data_record_count("csv_text").alias("file_rows"))
+    return picked.join(counts, "current_path", "left").select(*UNIT, "n_files", "current_path",
+                                                              "file_rows")
 
 
 def archive_duplicate_units(files: DataFrame) -> DataFrame:
     """Units exported in more than one file, with the current file."""
-    return (current_files(files).where(F.col("n_files") >= 2)
+    return (current_paths(files).where(F.col("n_files") >= 2)
             .select(*UNIT, "n_files", "current_path"))
 
 
@@ -58,7 +77,7 @@ def archive_index_gaps(files: DataFrame) -> DataFrame:
 
 def current_rows(files: DataFrame) -> DataFrame:
     """Typed rows of each unit's current file."""
-    cur = current_files(files).select(F.col("current_path").alias("file_path"))
+    cur = current_paths(files).select(F.col("current_path").alias("file_path"))
     return parse_archive_files(keep_matching(files, cur, ["file_path"]))
 
 
@@ -96,6 +115,6 @@ def upsert_rows(base_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
             .unionByName(kept.withColumn("source", F.lit("archive"))))
 
 
-__all__ = ["archive_layout_audit", "current_files", "archive_duplicate_units", "archive_index_gaps",
+__all__ = ["archive_layout_audit", "current_paths", "current_files", "archive_duplicate_units", "archive_index_gaps",
            "current_rows", "ledger_archive_consistency", "archive_reconcile", "upsert_rows",
            "typed_archive_row"]
