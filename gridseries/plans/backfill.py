@@ -101,9 +101,11 @@ def run_backfill(spark: SparkSession, requests: DataFrame, zones: DataFrame,
         sample = [r["zone"] for r in bad.limit(10).collect()]
         raise UnsupportedZoneError(f"run {run_id} requests unsupported zones, e.g. {sample!r}")
 
-    report, rows, empty = plan_backfill(requests, zones, responses, ledger.read(), run_id)
+    report, rows, _ = plan_backfill(requests, zones, responses, ledger.read(), run_id)
     report = report.checkpoint()
-    store.write_units(rows, archive_path, empty_units=empty.join(report.select(*UNIT), UNIT, "left_semi"))
+    # Written units without rows get a header-only file; the check reads the saved report.
+    empty = report.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
+    store.write_units(rows, archive_path, empty_units=None if empty.isEmpty() else empty)
 
     if append_ledger:
         attempted = report.where(F.col("outcome") != "SKIPPED")

@@ -120,7 +120,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_p
                               "response_id", "left_semi")
     rows = documents.normalize_responses(written).drop("response_id")
     empty = classified.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
-    store.write_units(rows, f"{output_path}/archive", empty_units=empty)
+    store.write_units(rows, f"{output_path}/archive", empty_units=None if empty.isEmpty() else empty)
 
     _write_batch(classified, decisions_path, batch_id)
     merged = classified if prior is None else prior.unionByName(classified)

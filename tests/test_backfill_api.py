@@ -86,3 +86,24 @@ def test_interrupted_then_resumed_equals_one_clean_run(spark, scratch):
         return sorted(tuple(r) for r in store.read_units(spark, os.path.join(root, "archive")).collect())
 
     assert archived(resumed) == archived(clean)
+
+
+class OnlyUnmappedPlatform:
+    """Made up for the test: every plant of Z4 reports under an unmapped code."""
+
+    def __call__(self, zone, start, end):
+        year = start // 100000000
+        series = [{"mkt_psrtype": {"psr_type": "A04", "power_system_resources": {"name": "Mixed"}},
+                   "quantity_measure_unit_name": "MW", "registered_resource": {"mrid": "M"},
+                   "period": [{"start": f"{year}-01-01T00:00Z", "resolution": "PT60M",
+                               "point": [{"position": 1, "quantity": 5.0}]}]}]
+        return "OK", json.dumps({"zone": zone, "year": year, "time_series": series})
+
+
+def test_written_unit_without_rows_leaves_a_header_only_file(spark, scratch):
+    catalog = spark.createDataFrame([("Z4",)], "zone string")
+    report = b.backfill(spark, OnlyUnmappedPlatform(), scratch, [2020], catalog, zones=["Z4"])
+    assert [(r.outcome, r.n_rows) for r in report.collect()] == [("WRITTEN", 0)]
+    files = store.read_archive_files(spark, os.path.join(scratch, "archive")).collect()
+    assert [f.csv_text.strip() for f in files] == ["," + ",".join(store.ARCHIVE_FIELDS[1:])]
+    assert "zone=Z4" in files[0].file_path and "year=2020" in files[0].file_path
