@@ -55,9 +55,9 @@ def newest_responses(responses: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def plan_backfill(requests: DataFrame, zones: DataFrame, responses: DataFrame,
-                  ledger: DataFrame, run_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The run's per-unit report, the generation rows to write and the empty
-    written units, as lazy plans (zone validation is done by the caller)."""
+                  ledger: DataFrame, run_id: int) -> tuple[DataFrame, DataFrame]:
+    """The run's per-unit report and the generation rows to write, as lazy plans
+    (zone validation is done by the caller)."""
     run = requests.where(F.col("run_id") == F.lit(run_id))
     units = run.groupBy(*UNIT).agg(F.bool_or("resume").alias("resume"))
     saved = status_ops.merge_status(ledger).select(*UNIT, F.col("status").alias("_saved"))
@@ -81,10 +81,9 @@ def plan_backfill(requests: DataFrame, zones: DataFrame, responses: DataFrame,
         *UNIT, "outcome",
         F.when(F.col("outcome").isin(*DONE), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("status"),
         F.when(F.col("outcome") == "WRITTEN", F.col("n_rows")).cast("long").alias("n_rows"))
-    empty = report.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
     gen = rows.select("zone", "year", "row_index", "production_type", "plant_name", "quantity",
                       "unit", "timestamp")
-    return report, gen, empty
+    return report, gen
 
 
 def run_backfill(spark: SparkSession, requests: DataFrame, zones: DataFrame,
@@ -101,7 +100,7 @@ def run_backfill(spark: SparkSession, requests: DataFrame, zones: DataFrame,
         sample = [r["zone"] for r in bad.limit(10).collect()]
         raise UnsupportedZoneError(f"run {run_id} requests unsupported zones, e.g. {sample!r}")
 
-    report, rows, _ = plan_backfill(requests, zones, responses, ledger.read(), run_id)
+    report, rows = plan_backfill(requests, zones, responses, ledger.read(), run_id)
     report = report.checkpoint()
     # Written units without rows get a header-only file; the check reads the saved report.
     empty = report.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
