@@ -250,3 +250,32 @@ def series_completeness(records: DataFrame) -> DataFrame:
     return agg.select("zone", "year", "mrid", "resolution", "first_ts", "last_ts", "n_points",
                       expected.alias("expected_points"),
                       (F.col("n_points") / expected).alias("completeness"))
+
+
+def series_gap_ranges(records: DataFrame) -> DataFrame:
+    """Runs of missing time steps inside each plant series (zone, year, plant, resolution).
+
+    For consecutive distinct point times ``a < b`` of a series with ``b - a`` longer
+    than one step, one row: ``gap_start = a + step``, ``gap_end = b - step`` and
+    ``n_missing`` grid steps strictly between them.  Only known resolutions and
+    non-null timestamps count.  A series holds at most one point per step of its
+    year, so ordering it in one window partition is bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    from gridseries.functions.timestamps import resolution_minutes
+
+    series = ["zone", "year", "mrid", "resolution"]
+    points = (records.where(F.col("timestamp").isNotNull())
+              .select("zone", "year", F.col("resource_mrid").alias("mrid"),
+                      F.col("period_resolution").alias("resolution"),
+                      resolution_minutes("period_resolution").cast("long").alias("_step"), "timestamp")
+              .where(F.col("_step").isNotNull()).distinct())
+    nxt = F.lead("timestamp").over(Window.partitionBy(*series).orderBy("timestamp"))
+    step_us = F.col("_step") * F.lit(60_000_000)
+    diff_us = F.unix_micros("_next") - F.unix_micros("timestamp")
+    return (points.withColumn("_next", nxt).where(diff_us > step_us)
+            .select(*series,
+                    F.timestamp_add("MINUTE", F.col("_step"), F.col("timestamp")).alias("gap_start"),
+                    F.timestamp_add("MINUTE", -F.col("_step"), F.col("_next")).alias("gap_end"),
+                    (F.ceil(diff_us / step_us) - 1).cast("long").alias("n_missing")))

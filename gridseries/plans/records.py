@@ -451,6 +451,28 @@ GROUP BY 1, 2, 3
 """
 
 
+def series_gap_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of missing time steps inside each plant series, as start, end and length."""
+    return quality.series_gap_ranges(_records(spark, base))
+
+
+SERIES_GAP_RANGES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT g.zone, g.year, g.resource_mrid AS mrid, g.period_resolution AS resolution,
+         CAST(s.minutes AS BIGINT) AS minutes, g.timestamp
+  FROM gen_records g JOIN (SELECT * FROM {STEPS_SQL}) s ON s.resolution = g.period_resolution
+  WHERE g.timestamp IS NOT NULL),
+n AS (
+  SELECT *, lead(timestamp) OVER (PARTITION BY zone, year, mrid, resolution ORDER BY timestamp) AS nxt
+  FROM r)
+SELECT zone, year, mrid, resolution,
+       timestamp + to_minutes(minutes) AS gap_start, nxt - to_minutes(minutes) AS gap_end,
+       CAST(ceil((epoch_us(nxt) - epoch_us(timestamp)) / (minutes * 60000000.0)) - 1 AS BIGINT)
+         AS n_missing
+FROM n WHERE epoch_us(nxt) - epoch_us(timestamp) > minutes * 60000000
+"""
+
+
 def series_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Share of expected time steps present in each plant's series."""
     return quality.series_completeness(_records(spark, base))

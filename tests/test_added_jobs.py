@@ -1,4 +1,4 @@
-"""Jobs beyond the cleaning: capacity estimates, series completeness and hourly profiles."""
+"""Jobs beyond the cleaning: capacity estimates, series completeness and gaps, hourly profiles."""
 
 import os
 
@@ -20,6 +20,13 @@ def test_hourly_output_profile_matches_sql(spark, data_root):
                            records.HOURLY_OUTPUT_PROFILE_SQL, scale)
 
 
+def test_series_gap_ranges_match_sql(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        base = os.path.join(data_root, scale)
+        assert_matches_sql(records.series_gap_ranges(spark, base), base,
+                           records.SERIES_GAP_RANGES_SQL, scale)
+
+
 def test_capacity_is_a_high_rank_of_each_plants_output(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     got = {(r.zone, r.mrid, r.year): r for r in records.plant_capacity_estimate(spark, base).collect()}
