@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.llm import exact_dedup, mixing, near_dedup, warc
+from gridseries.llm import exact_dedup, mixing, near_dedup, packing, token_files, warc
 from gridseries.session import new_run_dir
 from gridseries.sources.tables import read_table
 
+# The id that ends each document in token files and packed sequences.
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file below the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive every page as a WARC record, read the archive back and describe its records."""
@@ -35,3 +46,17 @@ def deduplicate_near(spark: SparkSession, base: str) -> DataFrame:
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents mixed by source, weighted by the square root of the source's size."""
     return mixing.mix_sources(read_table(spark, base, "documents"), copy_col="copy")
+
+
+def write_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write the documents as token files, and check sizes and sums of what is read back."""
+    folder = new_run_dir(spark, "tokens")
+    token_files.write_token_files(read_table(spark, base, "documents"), folder,
+                                  tokenizer_file("word_bpe_49k.json"), END_ID)
+    return token_files.with_checksums(token_files.read_token_files(spark, folder))
+
+
+def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Pack the documents into as few sequences of 1,024 tokens as possible."""
+    return packing.pack_documents(read_table(spark, base, "documents"), SEQUENCE_TOKENS,
+                                  tokenizer_file("byte_bpe_50k.json"), END_ID)
