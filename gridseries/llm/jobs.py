@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.llm import exact_dedup, mixing, near_dedup, packing, token_files, warc
+from gridseries.llm import (exact_dedup, html_text, mixing, near_dedup, packing, quality_model, rules,
+                            spans, token_files, warc)
 from gridseries.session import new_run_dir
 from gridseries.sources.tables import read_table
 
@@ -60,3 +61,31 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Pack the documents into as few sequences of 1,024 tokens as possible."""
     return packing.pack_documents(read_table(spark, base, "documents"), SEQUENCE_TOKENS,
                                   tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def judge_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The rule ledger of all documents under the current policy."""
+    ledger = rules.apply_policy(rules.rule_ledger(read_table(spark, base, "documents")), max(rules.POLICIES))
+    failed_base = F.col("failures").bitwiseAND(F.lit(rules.policy_mask(1))) != 0
+    return ledger.withColumn("base_failed", failed_base)
+
+
+def extract_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_table(spark, base, "pages"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return spans.drop_repeated_passages(read_table(spark, base, "documents"))
+
+
+def trusted_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled documents, trusted when they are of good quality and not toxic."""
+    return read_table(spark, base, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("trusted"))
+
+
+def classify_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Judge every document by a language model of the trusted ones."""
+    return quality_model.judge_quality(read_table(spark, base, "documents"), trusted_labels(spark, base))

@@ -60,6 +60,7 @@ class Words:
 
     first_row: int  # of the slice in its column
     data: np.ndarray  # the texts' bytes
+    text_bounds: np.ndarray  # where each text begins in data, and the end
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
     hashes: np.ndarray
@@ -100,7 +101,7 @@ def words_of(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         after = np.concatenate((inner[1:], [False])) if len(data) else inner
         ends = np.flatnonzero(inner & (~after | edge[1:])) + 1
         hashes = run_hashes((_FOLDED if fold_case else _BYTES)[data], starts, ends)
-        yield Words(row, data, starts, ends, hashes, np.searchsorted(starts, offsets))
+        yield Words(row, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
