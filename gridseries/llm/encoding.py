@@ -7,13 +7,14 @@ piece at white space.  So a text's ids are those of its words in a row, and word
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 # Words and pieces remembered by a worker; beyond that it starts afresh.  A word is cheap to
 # put together again from its pieces.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 3 << 18
 CACHED_PIECES = 1 << 20
 
 # A run of white space that goes on after a space or line end: its pieces depend on the whole run.
@@ -24,6 +25,18 @@ _SIGNS_LAST = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+class _Remembered(dict):
+    """A dictionary that computes what it lacks."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Encoder:
     """Encodes texts with a tokenizer file as little-endian unsigned 32-bit ids."""
 
@@ -32,38 +45,33 @@ class Encoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._normalize = normalizer.normalize_str if normalizer else str
         self._split = splitter.pre_tokenize_str
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or r"(?!)")
         # Whether spaces count, as part of the following word.
         self._spaces = self._whole("a  b") != self._whole("a b")
         # How the tokenizer writes Latin letters, none of which combine with each other, and
         # the space before a word.
         self._latin = {i: "".join(piece for piece, _ in self._split(self._normalize(chr(i))))
                        for i in (32, *range(0x130)) if i == 32 or chr(i).isalpha()}
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words = _Remembered(self._word)
+        self._pieces = _Remembered(self._piece)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            if len(self._pieces) >= CACHED_PIECES:
-                self._pieces.clear()
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(piece)])
-            self._pieces[piece] = ids
-        return ids
+        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(piece)])
 
     def _word(self, word: str) -> bytes:
         letters = word[1:] if word[:1] == " " else word
         if letters.isalpha() and max(letters) < "\u0130":
-            return self._piece(word.translate(self._latin))
-        if any(token in word for token in self._special):
+            return self._pieces[word.translate(self._latin)]
+        if self._special.search(word):
             return self._whole(word)
         if parts := _SIGNS_LAST.fullmatch(word):
-            return self._word(parts[1]) + (self._words.get(parts[2]) or self._word(parts[2]))
-        return b"".join([self._piece(piece) for piece, _ in self._split(self._normalize(word))])
+            return self._word(parts[1]) + self._words[parts[2]]
+        return b"".join([self._pieces[piece] for piece, _ in self._split(self._normalize(word))])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""
@@ -75,12 +83,11 @@ class Encoder:
             return self._whole(text)
         else:
             words = text.split()
-        known = self._words
-        if len(known) >= CACHED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self._words) >= CACHED_WORDS:
+            self._words.clear()
+        if len(self._pieces) >= CACHED_PIECES:
+            self._pieces.clear()
+        return b"".join(map(self._words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
