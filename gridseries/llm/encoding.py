@@ -21,6 +21,8 @@ CACHED_PIECES = 1 << 20
 _LONG_GAP = re.compile(r"[ \n]\s")
 # Letters and then signs.  Pieces never span that border, but for an apostrophe's.
 _SIGNS_LAST = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+# Letters before this one stay single letters when put in lower case and composed.
+_LATIN_END = "\u0130"
 # White space to Python, but not to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -52,7 +54,7 @@ class Encoder:
         # How the tokenizer writes Latin letters, none of which combine with each other, and
         # the space before a word.
         self._latin = {i: "".join(piece for piece, _ in self._split(self._normalize(chr(i))))
-                       for i in (32, *range(0x130)) if i == 32 or chr(i).isalpha()}
+                       for i in (32, *range(ord(_LATIN_END))) if i == 32 or chr(i).isalpha()}
         self._words = _Remembered(self._word)
         self._pieces = _Remembered(self._piece)
 
@@ -65,11 +67,11 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         letters = word[1:] if word[:1] == " " else word
-        if letters.isalpha() and max(letters) < "\u0130":
+        if letters.isalpha() and max(letters) < _LATIN_END:
             return self._pieces[word.translate(self._latin)]
         if self._special.search(word):
             return self._whole(word)
-        if parts := _SIGNS_LAST.fullmatch(word):
+        if (parts := _SIGNS_LAST.fullmatch(word)) and max(parts[1]) < _LATIN_END:
             return self._word(parts[1]) + self._words[parts[2]]
         return b"".join([self._pieces[piece] for piece, _ in self._split(self._normalize(word))])
 
