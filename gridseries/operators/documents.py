@@ -32,12 +32,13 @@ from gridseries.functions.codes import decode_production_type
 from gridseries.functions.timestamps import point_timestamp
 from gridseries.operators.joins import broadcast_if_small
 
-DOCUMENT_SCHEMA = (
-    "zone string, year int, time_series array<struct<"
-    "mkt_psrtype: struct<psr_type: string, power_system_resources: struct<name: string>>, "
-    "quantity_measure_unit_name: string, registered_resource: struct<mrid: string>, "
-    "period: array<struct<start: string, resolution: string, "
-    "point: array<struct<position: int, quantity: double>>>>>>"
+# Series are read as text first: one element that is no object then leaves the others readable.
+DOCUMENT_SCHEMA = "zone string, year int, time_series array<string>"
+SERIES_SCHEMA = (
+    "mkt_psrtype struct<psr_type: string, power_system_resources: struct<name: string>>, "
+    "quantity_measure_unit_name string, registered_resource struct<mrid: string>, "
+    "period array<struct<start: string, resolution: string, "
+    "point: array<struct<position: int, quantity: double>>>>"
 )
 
 POSITION_COLUMNS = ["series_pos", "period_pos", "point_pos"]
@@ -53,6 +54,17 @@ def _size0(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
+def _object_keys(body: Column) -> Column:
+    """Keys of a text that is one JSON object and nothing else, null otherwise.
+
+    The parser stops at the end of the first value, so text after it is found by wrapping
+    the body: in an array it must be the only element, in an object the only value.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+             & (F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}"))) == F.array(F.lit("x"))))
+    return F.when(alone, F.json_object_keys(body))
+
+
 def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse each body into ``doc`` and describe it.
 
@@ -61,9 +73,12 @@ def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
     ``n_periods`` and ``n_points``.  ``fetch_state`` is not consulted.
     """
     body = F.col("body")
-    keys = F.json_object_keys(body)
-    doc = F.from_json(body, DOCUMENT_SCHEMA)
-    out = responses.withColumn("_keys", keys).withColumn("doc", doc)
+    outer = F.from_json(body, DOCUMENT_SCHEMA)
+    series = F.transform(F.col("_outer.time_series"), lambda s: F.from_json(s, SERIES_SCHEMA))
+    doc = F.when(F.col("_keys").isNotNull(), F.struct(
+        F.col("_outer.zone").alias("zone"), F.col("_outer.year").alias("year"), series.alias("time_series")))
+    out = (responses.withColumn("_keys", _object_keys(body)).withColumn("_outer", outer)
+           .withColumn("doc", doc))
     is_object = F.col("_keys").isNotNull()
     has_ts_key = F.coalesce(F.array_contains(F.col("_keys"), F.lit("time_series")), F.lit(False))
     ts = F.col("doc.time_series")
@@ -125,20 +140,6 @@ def response_points(responses: DataFrame) -> DataFrame:
     return derive_timestamps(flatten_series(decoded))
 
 
-def _records_of_points(points: DataFrame) -> DataFrame:
-    return points.select(
-        "response_id", "zone", "year", *POSITION_COLUMNS,
-        F.col("psr_type").alias("production_type"), "plant_name", "quantity", "unit", "timestamp")
-
-
-def response_record_checks(points: DataFrame) -> DataFrame:
-    """Per response: number of points and whether each required field appears."""
-    recs = _records_of_points(points)
-    return recs.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        *[F.bool_or(F.col(f).isNotNull()).alias(f"has_{f}") for f in REQUIRED_FIELDS])
-
-
 def _points_of(s: Column) -> Column:
     """Number of points of one series."""
     return F.aggregate(F.transform(s["period"], lambda p: _size0(p["point"])), F.lit(0),

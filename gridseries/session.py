@@ -3,8 +3,7 @@
 All jobs assume timestamps are handled in UTC; ``build_session`` pins the
 session time zone.  Jobs that must write intermediate tables (archives,
 ledgers, stream checkpoints) put them below the cluster's checkpoint folder,
-which is read from the session.  Only when it is unset (local runs and tests)
-do we create one.
+which is read from the session.  Only in local mode do we create one when it is unset.
 """
 
 from __future__ import annotations
@@ -46,7 +45,10 @@ def build_session(master: str | None = None, app_name: str = "gridseries",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    If none is set, a session in local mode gets a temporary one; on a cluster that is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
@@ -55,7 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir() or current
     if not current:
-        # Only reached when no cluster folder is configured (local runs, tests).
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # One process does all the work, so a local folder will do.
         local = tempfile.mkdtemp(prefix="gridseries-")
         sc.setCheckpointDir(local)
         current = sc.getCheckpointDir() or local

@@ -30,6 +30,8 @@ ARCHIVE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in ARCHIVE_FIELDS)
 ARCHIVE_SCHEMA = ("row_index bigint, production_type string, plant_name string, quantity double, "
                   "unit string, timestamp timestamp")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Tables other than the generation archive may have times with fractions of a second.
+FRACTION = "[.SSSSSS]"
 
 # One CSV record: runs of characters other than quote and line break, or quoted
 # sections (a doubled quote inside is two adjacent quoted sections).
@@ -143,6 +145,13 @@ def read_units(spark: SparkSession, path: str) -> DataFrame:
                      parse_utc("timestamp", TIMESTAMP_FORMAT).alias("timestamp"))
 
 
+def _exact_time(name: str) -> Column:
+    """UTC text of a timestamp, with its microseconds unless they are 0."""
+    micros = F.pmod(F.unix_micros(F.col(f"`{name}`")), F.lit(1_000_000))
+    fraction = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise("")
+    return F.concat(format_utc(F.col(f"`{name}`")), fraction)
+
+
 def write_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
     """Write any table as CSV with a header (folders created, target overwritten).
 
@@ -150,7 +159,7 @@ def write_csv(df: DataFrame, path: str, index_column: str | None = None) -> None
     like an unnamed row index.
     """
     times = {name for name, dtype in df.dtypes if dtype == "timestamp"}
-    out = df.select(*[format_utc(c).alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
+    out = df.select(*[_exact_time(c).alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
     if index_column is not None:
         rest = [c for c in out.columns if c != index_column]
         out = out.select(F.col(index_column).alias(""), *rest)
@@ -166,5 +175,5 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text_schema = ", ".join(f"`{f.name}` {'string' if f.name in times else f.dataType.simpleString()}"
                             for f in struct.fields)
     df = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
-    return df.select(*[parse_utc(c, TIMESTAMP_FORMAT).alias(c) if c in times else F.col(f"`{c}`")
+    return df.select(*[parse_utc(c, TIMESTAMP_FORMAT + FRACTION).alias(c) if c in times else F.col(f"`{c}`")
                        for c in df.columns])

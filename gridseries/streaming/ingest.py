@@ -33,9 +33,11 @@ RESPONSE_SCHEMA = ("response_id bigint, zone string, year int, period_start bigi
                    "period_end bigint, fetch_state string, body string, fetched_at timestamp, "
                    "landed_at timestamp, file_name string")
 UNIT = ["zone", "year"]
+# Landed files that one micro-batch may take; results do not depend on it.
+FILES_PER_BATCH = 1000
 
 
-def read_landing(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream of response rows, oldest files first."""
     return (spark.readStream.schema(RESPONSE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -97,30 +99,46 @@ DECISION_SCHEMA = ("zone string, year int, response_id bigint, fetched_at timest
 DECISION_COLUMNS = [*UNIT, "response_id", "fetched_at", "outcome", "status", "n_rows"]
 
 
+def _newer(candidates: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Candidates fetched later than what ``current`` holds for their unit (ties: highest id)."""
+    if current is None:
+        return candidates
+    held = current.select(*UNIT, F.struct("fetched_at", "response_id").alias("_cur"))
+    return (candidates.join(held, UNIT, "left")
+            .where(F.col("_cur").isNull() | (F.struct("fetched_at", "response_id") > F.col("_cur")))
+            .drop("_cur"))
+
+
+def _state(spark: SparkSession, path: str, history: str, batch_id: int) -> DataFrame | None:
+    """One row per unit as the previous batch left it in ``path``; rebuilt from all earlier
+    rows of ``history`` only when that state is missing."""
+    state = _previous_batch(spark, path, DECISION_SCHEMA, batch_id)
+    if state is None:
+        earlier = _earlier_batches(spark, history, DECISION_SCHEMA, batch_id)
+        if earlier is not None:
+            state = documents.latest_per_unit(earlier).select(*DECISION_COLUMNS)
+    return state
+
+
 def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str,
                   ledger: LedgerStore) -> None:
     decisions_path, current_path = f"{output_path}/decisions", f"{output_path}/current"
-    candidates = documents.latest_per_unit(batch).drop("n_fetches")
-    # The current decision per unit (one row per unit) as the previous batch left it;
-    # rebuilt from all earlier decisions only when that state is missing.
-    prior = _previous_batch(spark, current_path, DECISION_SCHEMA, batch_id)
-    if prior is None:
-        earlier = _earlier_batches(spark, decisions_path, DECISION_SCHEMA, batch_id)
-        if earlier is not None:
-            prior = documents.latest_per_unit(earlier).select(*DECISION_COLUMNS)
-    if prior is not None:
-        current = prior.select(*UNIT, F.struct("fetched_at", "response_id").alias("_cur"))
-        candidates = (candidates.join(current, UNIT, "left")
-                      .where(F.col("_cur").isNull()
-                             | (F.struct("fetched_at", "response_id") > F.col("_cur")))
-                      .drop("_cur"))
-    classified = documents.classify_outcomes(candidates).select(*DECISION_COLUMNS).checkpoint()
-
-    written = candidates.join(classified.where(F.col("outcome") == "WRITTEN").select("response_id"),
-                              "response_id", "left_semi")
-    rows = documents.normalize_responses(written).drop("response_id")
-    empty = classified.where((F.col("outcome") == "WRITTEN") & (F.col("n_rows") == 0)).select(*UNIT)
+    archived_path = f"{output_path}/archived"
+    attempts = documents.classify_outcomes(batch).select(*DECISION_COLUMNS).checkpoint()
+    prior = _state(spark, current_path, decisions_path, batch_id)
+    classified = _newer(documents.latest_per_unit(attempts).select(*DECISION_COLUMNS), prior).checkpoint()
+
+    # The archive holds each unit's newest written response, even when a newer answer was
+    # empty or failed.  So it does not depend on which files share a batch.
+    held = _state(spark, archived_path, archived_path, batch_id)
+    written = attempts.where(F.col("outcome") == "WRITTEN")
+    to_archive = _newer(documents.latest_per_unit(written).select(*DECISION_COLUMNS), held).checkpoint()
+    bodies = batch.join(to_archive.select("response_id"), "response_id", "left_semi")
+    rows = documents.normalize_responses(bodies).drop("response_id")
+    empty = to_archive.where(F.col("n_rows") == 0).select(*UNIT)
     store.write_units(rows, f"{output_path}/archive", empty_units=None if empty.isEmpty() else empty)
+    now_held = to_archive if held is None else held.unionByName(to_archive)
+    _write_batch(documents.latest_per_unit(now_held).select(*DECISION_COLUMNS), archived_path, batch_id)
 
     _write_batch(classified, decisions_path, batch_id)
     merged = classified if prior is None else prior.unionByName(classified)
@@ -138,14 +156,14 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_p
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
-                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                  files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Keep the archive and unit status current as response files land.
 
     Per unit the response with the latest ``fetched_at`` (ties: highest id) among
     everything landed decides; a late file with an older fetch never replaces a
-    newer one.  ``WRITTEN`` winners replace their archive partition, other
-    outcomes leave the archive as it is (so a ``NO_DATA`` unit keeps its older
-    rows), and every decision is appended to the ledger.
+    newer one.  The archive holds the newest ``WRITTEN`` response of each unit (so a
+    ``NO_DATA`` unit keeps its older rows), and every decision is appended to the
+    ledger.  Status and archive are the same however the files fall into batches.
     """
     ledger = LedgerStore(spark, f"{output_path}/ledger")
 
@@ -169,7 +187,7 @@ def stream_unit_status(spark: SparkSession, output_path: str) -> DataFrame:
 # --- running outcome counts -----------------------------------------------------------
 
 def stream_outcome_counts(spark: SparkSession, landing_path: str, output_path: str,
-                          checkpoint_path: str, files_per_batch: int = 1,
+                          checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH,
                           available_now: bool = True) -> StreamingQuery:
     """Running count of outcomes per zone, kept in the state store.
 
@@ -195,7 +213,7 @@ LATE_STATE_SCHEMA = "best_fetched_us bigint, best_id bigint"
 
 
 def stream_late_arrivals(spark: SparkSession, landing_path: str, output_path: str,
-                         checkpoint_path: str, files_per_batch: int = 1,
+                         checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Flag files landing more than a day after their fetch, as they arrive.
 
@@ -256,7 +274,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_p
 
 
 def stream_ledger_append(spark: SparkSession, landing_path: str, output_path: str,
-                         checkpoint_path: str, files_per_batch: int = 1,
+                         checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Append one ledger entry per landed response, numbered in landing order."""
     ledger = LedgerStore(spark, f"{output_path}/ledger")

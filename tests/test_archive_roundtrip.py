@@ -78,3 +78,11 @@ def test_export_overwrites_and_keeps_values(spark, scratch):
     store.write_csv(df, target)
     got = sorted(tuple(r) for r in store.read_csv(spark, target, "a string, b string, c int").collect())
     assert got == sorted([(" x,y ", 'q"', None), ("ü", "", 3)])
+
+
+def test_csv_keeps_fractions_of_seconds(spark, scratch):
+    times = [dt.datetime(2024, 1, 1, 0, 0, 0, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 5), dt.datetime(2024, 1, 1), None]
+    rows = spark.createDataFrame(list(enumerate(times)), "i int, at timestamp")
+    store.write_csv(rows, f"{scratch}/t")
+    back = store.read_csv(spark, f"{scratch}/t", "i int, at timestamp")
+    assert sorted(back.collect()) == sorted(rows.collect())

@@ -108,3 +108,24 @@ def test_null_series_element_does_not_hide_points(spark):
     assert (decoded.n_series, decoded.n_periods, decoded.n_points) == (2, 1, 2)
     classified = documents.classify_outcomes(df).first()
     assert (classified.outcome, classified.n_rows) == ("WRITTEN", 2)
+
+
+def test_damaged_bodies_are_not_documents(spark):
+    """Bodies made up for the test: (text, is_object, parsed, n_series, n_points)."""
+    series = '{"period":[{"point":[{"position":1,"quantity":2}]}]}'
+    cases = [
+        ('{"time_series":[%s]}' % series, True, True, 1, 1),
+        ('{"time_series":[%s]} xyz' % series, False, False, 0, 0),
+        ('{"time_series":[%s]}, "y":2' % series, False, False, 0, 0),
+        ('{"time_series":[1,%s,"a",null]}' % series, True, True, 4, 1),
+        ('{"time_series":{"a":1}}', True, False, 0, 0),
+        ('[1]', False, False, 0, 0),
+    ]
+    rows = spark.createDataFrame([(i, "Z", 2020, "OK", c[0]) for i, c in enumerate(cases)],
+                                 "response_id long, zone string, year int, fetch_state string, body string")
+    decoded = documents.decode_responses(rows)
+    got = {r.response_id: (r.is_object, r.parsed, r.n_series, r.n_points) for r in decoded.collect()}
+    assert got == {i: c[1:] for i, c in enumerate(cases)}
+    assert {r.response_id for r in documents.flatten_series(decoded).collect()} == {0, 3}
+    outcomes = {r.response_id: r.outcome for r in documents.classify_outcomes(rows).collect()}
+    assert outcomes[1] == outcomes[2] == outcomes[5] == "BAD_RESPONSE" and outcomes[3] == "MISSING_COLUMNS"

@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from gridseries.sources.fetch import fetch_generation
+from gridseries.sources.fetch import PlatformUnavailable, fetch_generation
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,3 +43,35 @@ def test_outage_marks_units_unavailable(spark):
     assert len(rows) == 3
     assert {r.fetch_state for r in rows} == {"UNAVAILABLE"}
     assert all(r.body is None for r in rows)
+
+
+class OneBadUnit:
+    """Made up for the test: one zone's request fails, the platform itself is fine."""
+
+    def __call__(self, zone, start, end):
+        if zone == "Z2":
+            raise ValueError("unreadable answer")
+        return "OK", "{}"
+
+
+class OutageAfterFirst:
+    """Made up for the test: answers once, then reports an outage; later calls would answer."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def __call__(self, zone, start, end):
+        self.calls += 1
+        if self.calls == 2:
+            raise PlatformUnavailable()
+        return "OK", "{}"
+
+
+def test_an_error_concerns_one_unit_only(spark):
+    rows = fetch_generation(_units(spark), OneBadUnit(), parallelism=1).collect()
+    assert {r.zone: r.fetch_state for r in rows} == {"Z1": "OK", "Z2": "UNAVAILABLE", " Z3": "OK"}
+
+
+def test_an_outage_ends_the_requests_of_a_task(spark):
+    rows = fetch_generation(_units(spark), OutageAfterFirst(), parallelism=1).collect()
+    assert sorted(r.fetch_state for r in rows) == ["OK", "UNAVAILABLE", "UNAVAILABLE"]
