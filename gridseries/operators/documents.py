@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.codes import decode_production_type
-from gridseries.functions.timestamps import point_timestamp
+from gridseries.functions.timestamps import parse_period_start, point_timestamp, resolution_minutes
 from gridseries.operators.joins import broadcast_if_small
 
 # Series are read as text first: one element that is no object then leaves the others readable.
@@ -217,49 +217,57 @@ def classify_outcomes(responses: DataFrame, codes: dict[str, str] | None = None)
             .drop("doc"))
 
 
-def _running_starts(counts: Column) -> Column:
-    """Start offset of each element of an array of counts: the sum of those before it."""
-    return F.transform(counts, lambda c, i: F.aggregate(
-        F.slice(counts, 1, i), F.lit(0).cast("long"), lambda a, x: a + x.cast("long")))
+def _body_points(ts: Column) -> Column:
+    """All points of a body as one array, in body order, with their series' and period's fields.
 
+    Each period start is parsed once; missing arrays count as empty.
+    """
+    def with_times(p):
+        return F.struct(parse_period_start(p["start"]).alias("start"), p["resolution"].alias("resolution"),
+                        resolution_minutes(p["resolution"]).cast("long").alias("minutes"),
+                        p["point"].alias("point"))
+
+    def points(s, p):
+        return F.transform(p["point"], lambda pt: F.struct(
+            s["mkt_psrtype"]["psr_type"].alias("production_type"),
+            s["mkt_psrtype"]["power_system_resources"]["name"].alias("plant_name"),
+            pt["quantity"].alias("quantity"), s["quantity_measure_unit_name"].alias("unit"),
+            F.timestamp_add("MINUTE", p["minutes"] * (pt["position"].cast("long") - 1), p["start"]).alias("timestamp"),
+            s["registered_resource"]["mrid"].alias("mrid"), p["resolution"].alias("resolution")))
+
+    def joined(arrays):
+        return F.flatten(F.filter(arrays, lambda a: a.isNotNull()))
 
-def normalize_responses(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
+    return joined(F.transform(ts, lambda s: joined(F.transform(
+        F.transform(s["period"], with_times), lambda p: points(s, p)))))
+
+
+def normalize_responses(responses: DataFrame, codes: dict[str, str] | None = None,
+                        extra: tuple[str, ...] = ()) -> DataFrame:
     """Generation rows of each given OK response, treating every response as its own unit.
 
     Points are numbered from 0 in body order (series, period, point) before
     unmapped codes are dropped; a response whose points all lack a required
-    field, or that has no points, gives no rows.  A body is one row, so the
-    number of a point is worked out inside that row: the start offset of its
-    series (points of the series before it) plus that of its period plus its
-    position.  Each body is parsed once and nothing is shuffled; writers that
-    need a large body spread over tasks repartition its rows by row-index block.
+    field, or that has no points, gives no rows.  ``extra`` may name ``mrid`` and
+    ``resolution``.  A body is one row: its points are laid out as one array whose
+    positions are the row numbers, so each body is parsed once, in linear time, and
+    nothing is shuffled.
     """
-    decoded = decode_responses(responses.where(F.col("fetch_state") == F.lit("OK")))
+    return normalize_documents(decode_responses(responses.where(F.col("fetch_state") == F.lit("OK"))), codes, extra)
+
+
+def normalize_documents(decoded: DataFrame, codes: dict[str, str] | None = None,
+                        extra: tuple[str, ...] = ()) -> DataFrame:
+    """``normalize_responses`` for bodies that are decoded already (``doc``, ``is_object``, ``n_points``)."""
     presence = field_presence()
     passes = reduce(lambda a, b: a & b, [presence[f] for f in REQUIRED_FIELDS],
                     F.col("is_object") & (F.col("n_points") > 0))
-    ts = F.col("doc.time_series")
-    carry = ["response_id", "zone", "year"]
-    docs = decoded.where(passes).select(
-        *carry, _running_starts(F.transform(ts, lambda x: F.coalesce(_points_of(x), F.lit(0))))
-        .alias("_starts"), F.posexplode(ts).alias("_spos", "s"))
-    periods = docs.select(
-        *carry, F.element_at("_starts", F.col("_spos") + 1).alias("_soff"),
-        F.col("s.mkt_psrtype.psr_type").alias("production_type"),
-        F.col("s.mkt_psrtype.power_system_resources.name").alias("plant_name"),
-        F.col("s.quantity_measure_unit_name").alias("unit"),
-        _running_starts(F.transform(F.col("s.period"), lambda p: _size0(p["point"]))).alias("_pstarts"),
-        F.posexplode(F.col("s.period")).alias("_ppos", "p"))
-    points = periods.select(
-        *carry, "production_type", "plant_name", "unit",
-        (F.col("_soff") + F.element_at("_pstarts", F.col("_ppos") + 1)).alias("_off"),
-        F.col("p.start").alias("_start"), F.col("p.resolution").alias("_res"),
-        F.posexplode(F.col("p.point")).alias("_pos", "pt"))
+    points = decoded.where(passes).select(
+        "zone", "year", "response_id", F.posexplode(_body_points(F.col("doc.time_series"))).alias("_pos", "_pt"))
     rows = points.select(
-        "zone", "year", "response_id", (F.col("_off") + F.col("_pos")).cast("long").alias("row_index"),
-        decode_production_type("production_type", codes).alias("production_type"),
-        "plant_name", F.col("pt.quantity").alias("quantity"), "unit",
-        point_timestamp(F.col("_start"), F.col("_res"), F.col("pt.position")).alias("timestamp"))
+        "zone", "year", "response_id", F.col("_pos").cast("long").alias("row_index"),
+        decode_production_type(F.col("_pt.production_type"), codes).alias("production_type"),
+        *[F.col(f"_pt.{c}").alias(c) for c in ("plant_name", "quantity", "unit", "timestamp", *extra)])
     return rows.where(F.col("production_type").isNotNull())
 
 
@@ -284,7 +292,7 @@ def normalize_response_bodies(responses: DataFrame, codes: dict[str, str] | None
 def quarantine_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot be used: rejected, unavailable, or a body that is not an object."""
     state = F.col("fetch_state")
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = _object_keys(F.col("body")).isNotNull()
     reason = (F.when(state == F.lit("REJECTED"), F.lit("rejected"))
               .when(state == F.lit("UNAVAILABLE"), F.lit("unavailable"))
               .when((state == F.lit("OK")) & ~is_object, F.lit("corrupt")))
@@ -306,7 +314,7 @@ def body_unit_mismatch(responses: DataFrame) -> DataFrame:
                        F.variant_get(v, "$.zone", "string"))
     body_year = F.when(F.schema_of_variant(year_v).isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
                        F.try_variant_get(v, "$.year", "int"))
-    ok = responses.where((F.col("fetch_state") == F.lit("OK")) & F.json_object_keys("body").isNotNull())
+    ok = responses.where((F.col("fetch_state") == F.lit("OK")) & _object_keys(F.col("body")).isNotNull())
     out = ok.select("response_id", "zone", "year", body_zone.alias("body_zone"),
                     body_year.alias("body_year"))
     differs = (~F.col("body_zone").eqNullSafe(F.col("zone"))) | (~F.col("body_year").eqNullSafe(F.col("year")))

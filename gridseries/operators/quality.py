@@ -6,7 +6,7 @@ zone or unit is combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseries.functions.codes import is_mapped_code
@@ -138,25 +138,27 @@ def plant_type_conflicts(records: DataFrame) -> DataFrame:
             .where(F.col("n_codes") >= 2))
 
 
-def _most_frequent(records: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Most frequent non-null ``value`` per key; ties go to the smallest by code point."""
-    counts = (records.where(F.col(value).isNotNull())
-              .groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    return counts.groupBy(*keys).agg(
-        F.min_by("_v", F.struct(-F.col("_c"), F.col("_v"))).alias(out))
-
-
 def plant_registry(records: DataFrame) -> DataFrame:
-    """One row per (zone, plant): most common name and type code, period seen, record count."""
+    """One row per (zone, plant): most common name and type code, period seen, record count.
+
+    Ties go to the smallest text by code point.  The records are read once and reduced to one
+    row per spelling and code of a plant; only that small table is ordered per plant.
+    """
     keys = ["zone", "mrid"]
-    recs = records.withColumnRenamed("resource_mrid", "mrid")
-    base = recs.groupBy(*keys).agg(F.min("timestamp").alias("first_seen"),
-                                   F.max("timestamp").alias("last_seen"),
-                                   F.count(F.lit(1)).alias("n_records"))
-    names = _most_frequent(recs, keys, "resource_name", "name")
-    types = _most_frequent(recs, keys, "psr_type", "type_code")
-    return (base.join(names, keys, "left").join(types, keys, "left")
-            .select("zone", "mrid", "name", "type_code", "first_seen", "last_seen", "n_records"))
+    spellings = (records.groupBy("zone", F.col("resource_mrid").alias("mrid"), F.col("resource_name").alias("name"),
+                                 F.col("psr_type").alias("type_code"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+                 .repartition(*keys))
+
+    def most_frequent(value: str) -> Column:
+        times = F.col(f"_{value}")
+        return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-times, F.col(value)))).alias(value)
+
+    for value in ("name", "type_code"):
+        spellings = spellings.withColumn(f"_{value}", F.sum("n").over(Window.partitionBy(*keys, value)))
+    return spellings.groupBy(*keys).agg(
+        most_frequent("name"), most_frequent("type_code"), F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"), F.sum("n").alias("n_records"))
 
 
 def unmapped_code_report(records: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
@@ -178,34 +180,14 @@ def zone_activity_violations(records: DataFrame, zones: DataFrame) -> DataFrame:
     return j.where(bad).select("zone", "year", "first_year", "last_year", "n_records")
 
 
-def approx_distinct_plants(records: DataFrame, sketch: bool = False, rsd: float = 0.005,
-                           exact_below: int = 200) -> DataFrame:
+def approx_distinct_plants(records: DataFrame) -> DataFrame:
     """Distinct plants per unit and the record count.
 
-    By default the count is exact through a map-side distinct of (unit, plant):
-    plants per unit number in the hundreds, so the shuffled distinct pairs are
-    far smaller than HyperLogLog registers (a fixed 12-48 KB sketch per unit in
-    every task).  With ``sketch=True`` a HyperLogLog++ estimate is used instead,
-    recounted exactly for units whose estimate is under ``exact_below``.
+    The count is exact: one row per (unit, plant) is left after a map-side aggregate, and
+    plants per unit number in the hundreds, far less than a sketch per unit and task would hold.
     """
-    counts = records.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("n_records"))
-    if sketch:
-        est = records.groupBy(*UNIT).agg(
-            F.approx_count_distinct("resource_mrid", rsd).cast("long").alias("_n"))
-        small = est.where(F.col("_n") < exact_below).select(*UNIT)
-        source = records.join(small, UNIT, "left_semi")
-    else:
-        est, source = None, records
-    exact = (source.where(F.col("resource_mrid").isNotNull())
-             .select(*UNIT, "resource_mrid").distinct()
-             .groupBy(*UNIT).agg(F.count(F.lit(1)).alias("_exact")))
-    out = counts.join(exact, UNIT, "left")
-    if est is not None:
-        out = out.join(est, UNIT, "left")
-        n_plants = F.coalesce("_exact", "_n")
-    else:
-        n_plants = F.coalesce("_exact", F.lit(0))
-    return out.select(*UNIT, n_plants.cast("long").alias("n_plants"), "n_records")
+    plants = records.groupBy(*UNIT, "resource_mrid").agg(F.count(F.lit(1)).alias("_n"))
+    return plants.groupBy(*UNIT).agg(F.count("resource_mrid").alias("n_plants"), F.sum("_n").alias("n_records"))
 
 
 def approx_quantity_quantiles(records: DataFrame, accuracy: int = 10000,
@@ -261,8 +243,6 @@ def series_gap_ranges(records: DataFrame) -> DataFrame:
     non-null timestamps count.  A series holds at most one point per step of its
     year, so ordering it in one window partition is bounded by the calendar.
     """
-    from pyspark.sql import Window
-
     from gridseries.functions.timestamps import resolution_minutes
 
     series = ["zone", "year", "mrid", "resolution"]

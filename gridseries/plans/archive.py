@@ -152,10 +152,9 @@ SELECT * FROM j WHERE archive_rows <> fresh_rows
 
 
 def export_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Write the zone catalog as CSV into new nested folders, overwrite it, and read it back."""
+    """Write the zone catalog as CSV into new nested folders and read it back."""
     zones = read_table(spark, base, "bidding_zones")
     target = new_run_dir(spark, "export") + "/nested/folders/bidding_zones"
-    store.write_csv(zones.limit(0), target)
     store.write_csv(zones, target)
     schema = ", ".join(f"{name} {dtype}" for name, dtype in zones.dtypes)
     return store.read_csv(spark, target, schema)
@@ -176,7 +175,8 @@ def rewrite_archive(spark: SparkSession, base: str) -> DataFrame:
     records = read_table(spark, base, "gen_records")
     rows = normalize.normalize_generation(records)
     path = new_run_dir(spark, "archive") + "/archive"
-    store.write_units(rows, path, empty_units=_kept_empty_units(records))
+    empty = _kept_empty_units(records).checkpoint()
+    store.write_units(rows, path, empty_units=None if empty.isEmpty() else empty)
     return store.read_units(spark, path)
 
 

@@ -12,7 +12,7 @@ Steps, for run ``R``:
    other unit;
 6. append one ledger entry per attempted unit -- after the data, so a crash in
    between only repeats an idempotent overwrite;
-7. raise at the end if any unit was unavailable.
+7. raise (or log a warning) at the end if any unit was unavailable.
 
 Everything is a DataFrame plan; the only driver-side values are the tiny
 "is any zone unsupported" check and the ledger's highest entry number.
@@ -20,6 +20,8 @@ Everything is a DataFrame plan; the only driver-side values are the tiny
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from gridseries.sources import archive as store
 from gridseries.sources.ledger import LedgerStore
 from gridseries.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 UNIT = ["zone", "year"]
 REPORT_SCHEMA = "zone string, year int, outcome string, status int, n_rows bigint"
 DONE = ("WRITTEN", "NO_DATA", "SKIPPED")
@@ -115,8 +119,11 @@ def run_backfill(spark: SparkSession, requests: DataFrame, zones: DataFrame,
                                  F.current_timestamp().alias("logged_at"))
         ledger.append(entries, ledger.next_batch_id(f"run{run_id}"))
 
-    if raise_on_unavailable and not report.where(F.col("outcome") == "UNAVAILABLE").isEmpty():
-        raise PlatformUnavailableError(f"run {run_id}: some units were unavailable; rerun to resume")
+    if not report.where(F.col("outcome") == "UNAVAILABLE").isEmpty():
+        message = f"run {run_id}: some units were unavailable; rerun to resume"
+        if raise_on_unavailable:
+            raise PlatformUnavailableError(message)
+        log.warning(message)
     return report
 
 
@@ -225,14 +232,28 @@ LEFT JOIN cur c ON c.zone = f.zone AND c.year = f.year
 """
 
 
+def busiest_run_id(requests: DataFrame, zones: DataFrame, responses: DataFrame) -> int | None:
+    """The run without unsupported zones that asks for the most units with an OK response."""
+    bad = request_ops.unsupported_zones(requests, zones).select("run_id").distinct()
+    answered = responses.where(F.col("fetch_state") == "OK").select(*UNIT).distinct()
+    runs = (requests.join(bad, "run_id", "left_anti").select("run_id", *UNIT).distinct()
+            .join(answered, UNIT, "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("n")))
+    row = runs.orderBy(F.col("n").desc(), "run_id").first()
+    return None if row is None else int(row["run_id"])
+
+
 def crash_safe_rerun(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
     """Run a backfill that stops between its archive write and its ledger append, then
     run it again; report per unit the outcome, the rows now archived and the ledger
-    entries the run appended (exactly one per attempted unit, none duplicated)."""
-    run_id = default_run_id(spark, base) if run_id is None else run_id
+    entries the run appended (exactly one per attempted unit, none duplicated).  Without
+    ``run_id`` it takes the valid run with the most answered units, as if it started afresh."""
+    requests, zones, responses = (read_table(spark, base, name) for name in
+                                  ("unit_requests", "bidding_zones", "api_responses"))
+    if run_id is None:
+        run_id = busiest_run_id(requests, zones, responses)
+        requests = requests.withColumn("resume", F.lit(False))
     ledger, archive = _setup(spark, base, "crash")
-    args = (read_table(spark, base, "unit_requests"), read_table(spark, base, "bidding_zones"),
-            read_table(spark, base, "api_responses"), ledger, archive, run_id)
+    args = (requests, zones, responses, ledger, archive, run_id)
     try:
         run_backfill(spark, *args, append_ledger=False, raise_on_unavailable=False)
         report = run_backfill(spark, *args, raise_on_unavailable=False)

@@ -11,14 +11,16 @@ quotes, then ``from_csv`` parses each record.  No Python runs per row.
 
 Writes use the CSV writer with ``partitionBy("zone", "year")`` and dynamic
 partition overwrite, so only the units present in a write are replaced.  A
-unit written with no rows gets a header-only ``part-*.txt`` file from the text
-writer, since Spark creates no folder for an empty partition.
+unit written with no rows gets a header-only file from a second write, since
+Spark creates no folder for an empty partition.
 Timestamps are written and read as ``yyyy-MM-dd HH:mm:ss`` UTC text, whatever
 the session time zone is.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,14 +118,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_units(rows: DataFrame, path: str, empty_units: DataFrame | None = None,
-                rows_per_file: int = 1_000_000, bits: int = 16) -> None:
+                rows_per_file: int = 1_000_000) -> None:
     """Replace the partitions of the units in ``rows`` (and of ``empty_units``,
     which get a header-only file); other units' files are left untouched.
 
-    Rows are spread by (zone, year, row_index block) so a large unit is written
-    by many tasks, each file sorted by row index and capped at ``rows_per_file``.
+    A unit is cut into blocks of ``rows_per_file`` row numbers, each written by one task as
+    one sorted file.  So a large unit is written by many tasks, and the number of files
+    follows the rows and units, not the tasks.
     """
-    out = (rows.repartition("zone", "year", F.shiftright("row_index", bits))
+    out = (rows.repartition("zone", "year", F.floor(F.col("row_index") / rows_per_file))
            .sortWithinPartitions("zone", "year", "row_index")
            .select("zone", "year", F.col("row_index").alias(""), *ARCHIVE_FIELDS[1:-1],
                    format_utc("timestamp").alias("timestamp")))
@@ -131,10 +134,9 @@ def write_units(rows: DataFrame, path: str, empty_units: DataFrame | None = None
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
      .options(**CSV_WRITE_OPTIONS).csv(path))
     if empty_units is not None:
-        header = "," + ",".join(ARCHIVE_FIELDS[1:])
-        (empty_units.select("zone", "year", F.lit(header).alias("value"))
-         .write.partitionBy("zone", "year").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").text(path))
+        header = [F.lit(None).cast("string").alias("_0"), *[F.lit(c).alias(c) for c in ARCHIVE_FIELDS[1:]]]
+        (empty_units.select("zone", "year", *header).write.partitionBy("zone", "year").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").csv(path))
 
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
@@ -152,18 +154,34 @@ def _exact_time(name: str) -> Column:
     return F.concat(format_utc(F.col(f"`{name}`")), fraction)
 
 
+def _csv_field(name: str, dtype: str) -> Column:
+    """A value as CSV text: null is an empty field; text that needs it is quoted."""
+    value = _exact_time(name) if dtype == "timestamp" else F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(r'^$|^\s|\s$|[,"\r\n]'), quoted).otherwise(value), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, index_column: str | None = None) -> None:
-    """Write any table as CSV with a header (folders created, target overwritten).
+    """Write any table of plain columns as CSV with a header (folders created, target overwritten).
+
+    Text with a comma, quote, line break or white space at an edge is quoted, and so is empty
+    text; null is an empty field.  With ``index_column`` that column is written first under an
+    empty name, like an unnamed row index.  In a table of a single column a null is an empty
+    line, which readers skip; such a table needs an index column.
 
-    With ``index_column`` that column is written first under an empty name,
-    like an unnamed row index.
+    The CSV writer cannot quote by these rules, so lines are put together as expressions.  The
+    first line a task writes carries the header.
     """
-    times = {name for name, dtype in df.dtypes if dtype == "timestamp"}
-    out = df.select(*[_exact_time(c).alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
-    if index_column is not None:
-        rest = [c for c in out.columns if c != index_column]
-        out = out.select(F.col(index_column).alias(""), *rest)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    types = dict(df.dtypes)
+    names = df.columns if index_column is None else [index_column, *[c for c in df.columns if c != index_column]]
+    titles = ["" if c == index_column else c for c in names]
+    header = ",".join('"' + t.replace('"', '""') + '"' if re.search(r'^\s|\s$|[,"\r\n]', t) else t for t in titles)
+    lines = df.select(F.concat_ws(",", *[_csv_field(c, types[c]) for c in names]).alias("line"))
+    first_of_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = lines.select(F.when(first_of_task, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("line"))
+    if df.isEmpty():
+        lines = df.sparkSession.range(1).select(F.lit(header).alias("line"))
+    lines.write.mode("overwrite").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

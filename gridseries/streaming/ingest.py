@@ -16,23 +16,21 @@ whole history.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridseries.operators import documents
 from gridseries.operators.rowindex import number_by_global_order
 from gridseries.sources import archive as store
 from gridseries.sources.ledger import LedgerStore
-from gridseries.streaming import late
 
 RESPONSE_SCHEMA = ("response_id bigint, zone string, year int, period_start bigint, "
                    "period_end bigint, fetch_state string, body string, fetched_at timestamp, "
                    "landed_at timestamp, file_name string")
 UNIT = ["zone", "year"]
+ARRIVAL_COLUMNS = ["response_id", *UNIT, "fetched_at", "landed_at"]
 # Landed files that one micro-batch may take; results do not depend on it.
 FILES_PER_BATCH = 1000
 
@@ -207,9 +205,28 @@ def stream_outcome_counts(spark: SparkSession, landing_path: str, output_path: s
 
 # --- late arrivals ----------------------------------------------------------------------
 
-LATE_SCHEMA = ("response_id bigint, zone string, year int, fetched_at timestamp, "
-               "landed_at timestamp, delay_hours double, superseded boolean")
-LATE_STATE_SCHEMA = "best_fetched_us bigint, best_id bigint"
+LATE_AFTER_HOURS = 24.0
+ARRIVAL_SCHEMA = "response_id bigint, zone string, year int, fetched_at timestamp, landed_at timestamp"
+LATE_SCHEMA = ARRIVAL_SCHEMA + ", delay_hours double, superseded boolean"
+
+
+def _late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str) -> None:
+    arrivals_path = f"{output_path}/arrivals"
+    new = batch.select(*ARRIVAL_COLUMNS).withColumn("_new", F.lit(True))
+    earlier = _earlier_batches(spark, arrivals_path, ARRIVAL_SCHEMA, batch_id)
+    if earlier is not None:
+        earlier = earlier.join(new.select(*UNIT).distinct(), UNIT, "left_semi")
+        new = new.unionByName(earlier.withColumn("_new", F.lit(False)))
+    fetch = F.struct("fetched_at", "response_id")
+    landed_by_then = Window.partitionBy(*UNIT).orderBy("landed_at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(3.6e9)
+    flagged = (new.withColumn("superseded", F.max(fetch).over(landed_by_then) > fetch)
+               .withColumn("delay_hours", delay).checkpoint())
+    # Files of an earlier batch are reported again only if a file handled late supersedes them.
+    late = flagged.where((F.col("delay_hours") > LATE_AFTER_HOURS) & (F.col("_new") | F.col("superseded")))
+    _write_batch(late.select(*ARRIVAL_COLUMNS, "delay_hours", "superseded"), f"{output_path}/late", batch_id)
+    _write_batch(flagged.where("_new").select(*ARRIVAL_COLUMNS), arrivals_path, batch_id)
 
 
 def stream_late_arrivals(spark: SparkSession, landing_path: str, output_path: str,
@@ -217,27 +234,23 @@ def stream_late_arrivals(spark: SparkSession, landing_path: str, output_path: st
                          available_now: bool = True) -> StreamingQuery:
     """Flag files landing more than a day after their fetch, as they arrive.
 
-    A late file is *superseded* when a newer fetch of the same unit landed no
-    later than it; the newest fetch seen per unit is kept in the state store.
+    A late file is *superseded* when a newer fetch of the same unit landed no later than it.
+    Arrivals are kept without their bodies, so the flags are right in whatever order files are
+    handled; a batch reads the earlier arrivals of its own units.
     """
-    stream = read_landing(spark, landing_path, files_per_batch).select(
-        "response_id", "zone", "year", "fetched_at", "landed_at")
-    cloudpickle.register_pickle_by_value(late)
-    flagged = stream.groupBy(*UNIT).applyInPandasWithState(
-        late.flag_late, LATE_SCHEMA, LATE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{output_path}/late", batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _late_batch(spark, batch, batch_id, output_path)
 
-    writer = (flagged.writeStream.outputMode("append").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_path))
+    writer = (read_landing(spark, landing_path, files_per_batch).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def late_arrivals(spark: SparkSession, output_path: str) -> DataFrame:
-    """All late files flagged so far."""
-    return spark.read.schema(LATE_SCHEMA + ", batch bigint").parquet(f"{output_path}/late").drop("batch")
+    """All late files flagged so far, each once."""
+    late = spark.read.schema(LATE_SCHEMA + ", batch bigint").parquet(f"{output_path}/late")
+    return late.groupBy(*ARRIVAL_COLUMNS, "delay_hours").agg(F.bool_or("superseded").alias("superseded"))
 
 
 # --- ledger entries per landed file -----------------------------------------------------

@@ -2,9 +2,7 @@
 
 import os
 
-from gridseries.operators import quality
 from gridseries.plans import records
-from gridseries.sources.tables import read_table
 from oracle import duck_rows
 
 
@@ -15,14 +13,6 @@ def test_distinct_plants_within_five_percent(spark, data_root):
             base, "SELECT zone, year, count(DISTINCT resource_mrid), count(*) FROM gen_records GROUP BY 1, 2")}
         got = {(r.zone, r.year): (r.n_plants, r.n_records)
                for r in records.approx_distinct_plants(spark, base).collect()}
-        sketched = {(r.zone, r.year): (r.n_plants, r.n_records) for r in
-                    quality.approx_distinct_plants(read_table(spark, base, "gen_records"),
-                                                   sketch=True).collect()}
-        assert sketched.keys() == got.keys()
-        for key, (n, c) in exact.items():
-            est, cnt = sketched[key]
-            assert cnt == c
-            assert est == n if n < 100 else abs(est - n) <= 0.05 * n
         assert got.keys() == exact.keys()
         for key, (n, c) in exact.items():
             est, cnt = got[key]

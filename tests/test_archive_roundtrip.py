@@ -86,3 +86,25 @@ def test_csv_keeps_fractions_of_seconds(spark, scratch):
     store.write_csv(rows, f"{scratch}/t")
     back = store.read_csv(spark, f"{scratch}/t", "i int, at timestamp")
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_export_quotes_text_with_edge_spaces_and_tells_null_from_empty(spark, scratch):
+    df = spark.createDataFrame([(" edge", None, 1), ("end ", "", 2), ('say "a"', "plain", 3)], "a string, b string, n int")
+    store.write_csv(df.coalesce(1), f"{scratch}/q", index_column="n")
+    text = spark.read.text(f"{scratch}/q", wholetext=True).first()[0]
+    assert text == ',a,b\n1," edge",\n2,"end ",""\n3,"say ""a""",plain\n'
+    store.write_csv(df.limit(0), f"{scratch}/none")
+    assert [r[0] for r in spark.read.text(f"{scratch}/none").collect()] == ["a,b,n"]
+    assert store.read_csv(spark, f"{scratch}/none", "a string, b string, n int").count() == 0
+
+
+def test_archive_files_follow_rows_and_units(spark, scratch):
+    rows = spark.range(0, 1000, 1, 16).select(
+        F.when(F.col("id") % 4 == 0, "A").otherwise("B").alias("zone"), F.lit(2020).alias("year"),
+        F.floor(F.col("id") / 2).alias("row_index"), F.lit("Solar").alias("production_type"),
+        F.lit("P").alias("plant_name"), F.lit(1.0).alias("quantity"), F.lit("MW").alias("unit"),
+        F.lit(T).alias("timestamp"))
+    store.write_units(rows, f"{scratch}/files", rows_per_file=250)
+    files = store.read_archive_files(spark, f"{scratch}/files").count()
+    assert files <= 1000 / 250 + 2
+    assert store.read_units(spark, f"{scratch}/files").count() == 1000

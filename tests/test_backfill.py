@@ -93,7 +93,7 @@ def test_unavailable_units_raise_after_commit(spark, data_root, scratch):
 def test_crash_between_archive_and_ledger_leaves_no_duplicates(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     rows = b.crash_safe_rerun(spark, base).collect()
-    assert rows
+    assert any(r.outcome == "WRITTEN" and r.archive_rows > 0 for r in rows)
     for r in rows:
         assert r.ledger_entries == (0 if r.outcome == "SKIPPED" else 1)
         assert r.archive_rows == (r.n_rows or 0)

@@ -129,3 +129,17 @@ def test_damaged_bodies_are_not_documents(spark):
     assert {r.response_id for r in documents.flatten_series(decoded).collect()} == {0, 3}
     outcomes = {r.response_id: r.outcome for r in documents.classify_outcomes(rows).collect()}
     assert outcomes[1] == outcomes[2] == outcomes[5] == "BAD_RESPONSE" and outcomes[3] == "MISSING_COLUMNS"
+
+
+def test_a_body_with_thousands_of_series_is_numbered_in_order(spark):
+    # Made up for the test: every series has one period of two points.
+    series = [{"mkt_psrtype": {"psr_type": "B01", "power_system_resources": {"name": f"P{i}"}},
+               "quantity_measure_unit_name": "MW",
+               "period": [{"start": "2020-01-01T00:00Z", "resolution": "PT60M",
+                           "point": [{"position": 1, "quantity": i}, {"position": 2, "quantity": i}]}]} for i in range(5000)]
+    row = (1, "Z", 2020, "OK", json.dumps({"time_series": series}))
+    responses = spark.createDataFrame([row], "response_id long, zone string, year int, fetch_state string, body string")
+    rows = documents.normalize_responses(responses).orderBy("row_index").collect()
+    assert [r.row_index for r in rows] == list(range(10000))
+    assert all(r.plant_name == f"P{i // 2}" and r.quantity == i // 2 and r.timestamp.hour == i % 2
+               for i, r in enumerate(rows))

@@ -41,3 +41,17 @@ def test_status_and_archive_do_not_depend_on_batches(spark, scratch, order, file
     assert status == {"Z1": (2, "NO_DATA"), "Z2": (5, "UNAVAILABLE"), "Z3": (6, "BAD_RESPONSE")}
     archived = {(r.zone, r.quantity) for r in read_units(spark, f"{scratch}/out/archive").collect()}
     assert archived == {("Z1", 3.0), ("Z2", 4.0)}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0]])
+def test_late_files_are_flagged_alike_in_any_order(spark, scratch, order):
+    day = [dt.datetime(2024, 1, d) for d in range(1, 10)]
+    # Made up for the test: (id, day of the fetch, day of landing).
+    files = [(1, 0, 5), (2, 2, 4), (3, 3, 6)]
+    for place in order:
+        number, fetched, landed = files[place]
+        row = (number, "Z", 2020, 0, 0, "EMPTY", None, day[fetched], day[landed], f"f{number}")
+        spark.createDataFrame([row], ingest.RESPONSE_SCHEMA).write.mode("append").parquet(f"{scratch}/landing")
+        ingest.stream_late_arrivals(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = {r.response_id: (r.delay_hours, r.superseded) for r in ingest.late_arrivals(spark, f"{scratch}/out").collect()}
+    assert got == {1: (120.0, True), 2: (48.0, False), 3: (72.0, False)}
