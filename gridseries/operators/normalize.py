@@ -106,22 +106,23 @@ def drop_unmapped(decoded: DataFrame, column: str = "production_type") -> DataFr
 
 def normalize_generation(records: DataFrame, columns: dict[str, str] | None = None,
                          codes: dict[str, str] | None = None, order: str = "record_id",
-                         keep_order_column: bool = False,
-                         extra: tuple[str, ...] = ()) -> DataFrame:
+                         keep_order_column: bool = False, extra: tuple[str, ...] = (),
+                         unit: tuple[str, ...] = ("zone", "year")) -> DataFrame:
     """The generation table for every unit at once.
 
-    ``records`` has ``zone``, ``year``, a unique ``order`` id and the source
-    fields named in ``columns``.  Output columns follow ``GENERATION_COLUMNS``,
-    followed by any ``extra`` source columns carried through unchanged (for
+    ``records`` has the ``unit`` columns, a unique ``order`` id and the source
+    fields named in ``columns``, whose codes ``codes`` decodes; another platform's feed
+    needs only these arguments.  Output columns follow ``GENERATION_COLUMNS`` (with the given
+    unit), followed by any ``extra`` source columns carried through unchanged (for
     example the resolution or plant code needed by energy figures).
     """
-    projected = project_records(records, columns, carry=(order, "zone", "year", *extra))
-    flags = required_flags()
-    numbered = add_row_index(projected, order=order, unit_flags=flags)
+    columns = RECORD_COLUMNS if columns is None else columns
+    projected = project_records(records, columns, carry=(order, *unit, *extra))
+    flags = required_flags(list(columns.values()))
+    numbered = add_row_index(projected, list(unit), order=order, unit_flags=flags)
     passes = reduce(lambda a, b: a & b, [F.col(f) for f in flags])
     kept = drop_unmapped(decode_production_type(numbered.where(passes), codes=codes))
-    cols = ([order] if keep_order_column else []) + GENERATION_COLUMNS + list(extra)
-    return kept.select(*cols)
+    return kept.select(*([order] if keep_order_column else []), *unit, "row_index", *columns.values(), *extra)
 
 
 def passing_units(projected: DataFrame, unit: list[str] | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridseries.operators import documents
+from gridseries.operators.energy import energy_points
 from gridseries.operators.rowindex import number_by_global_order
 from gridseries.sources import archive as store
 from gridseries.sources.ledger import LedgerStore
@@ -182,6 +183,54 @@ def stream_unit_status(spark: SparkSession, output_path: str) -> DataFrame:
                                                        "n_rows")
 
 
+# --- energy totals -----------------------------------------------------------------------
+
+ENERGY_SCHEMA = ("zone string, year int, production_type string, response_id bigint, "
+                 "energy_mwh double, n_points bigint")
+
+
+def _energy_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str) -> None:
+    counted_path, totals_path = f"{output_path}/counted", f"{output_path}/totals"
+    held = _state(spark, counted_path, counted_path, batch_id)
+    written = documents.classify_outcomes(batch).where(F.col("outcome") == "WRITTEN").select(*DECISION_COLUMNS)
+    newer = _newer(documents.latest_per_unit(written.checkpoint()).select(*DECISION_COLUMNS), held).checkpoint()
+    bodies = batch.join(newer.select("response_id"), "response_id", "left_semi")
+    points = energy_points(documents.normalize_responses(bodies, extra=("resolution",)), "resolution")
+    totals = points.groupBy(*UNIT, "production_type", "response_id").agg(
+        F.sum("energy_mwh").alias("energy_mwh"), F.count(F.lit(1)).alias("n_points"))
+    before = _previous_batch(spark, totals_path, ENERGY_SCHEMA, batch_id)
+    if before is not None:
+        totals = before.join(newer.select(*UNIT), UNIT, "left_anti").unionByName(totals)
+    _write_batch(totals, totals_path, batch_id)
+    now_held = newer if held is None else held.join(newer.select(*UNIT), UNIT, "left_anti").unionByName(newer)
+    _write_batch(now_held.select(*DECISION_COLUMNS), counted_path, batch_id)
+
+
+def stream_energy_totals(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
+                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Keep energy per unit and production type current as response files land.
+
+    A unit counts with its newest ``WRITTEN`` response.  When a newer one lands, all totals of
+    the unit are replaced, so nothing of the old response remains; empty, failed or older
+    answers change nothing.  Each batch reads only the totals its predecessor left.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _energy_batch(spark, batch, batch_id, output_path)
+
+    writer = (read_landing(spark, landing_path, files_per_batch).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def energy_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The totals as the last finished batch left them."""
+    counted = spark.read.schema(DECISION_SCHEMA + ", batch bigint").parquet(f"{output_path}/counted")
+    last = counted.agg(F.max("batch")).first()[0]
+    totals = spark.read.schema(ENERGY_SCHEMA + ", batch bigint").parquet(f"{output_path}/totals")
+    return totals.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
 # --- running outcome counts -----------------------------------------------------------
 
 def stream_outcome_counts(spark: SparkSession, landing_path: str, output_path: str,

@@ -55,3 +55,16 @@ def test_late_files_are_flagged_alike_in_any_order(spark, scratch, order):
         ingest.stream_late_arrivals(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     got = {r.response_id: (r.delay_hours, r.superseded) for r in ingest.late_arrivals(spark, f"{scratch}/out").collect()}
     assert got == {1: (120.0, True), 2: (48.0, False), 3: (72.0, False)}
+
+
+@pytest.mark.parametrize("order", [[0, 2, 1], [2, 1, 0]])
+def test_energy_totals_keep_only_the_newest_written_response(spark, scratch, order):
+    start = dt.datetime(2024, 1, 1)
+    for place in order:
+        number, zone, state, body, hour = RESPONSES[place]
+        fetched = start + dt.timedelta(hours=hour)
+        row = (number, zone, 2020, 0, 0, state, body, fetched, fetched, f"f{number}")
+        spark.createDataFrame([row], ingest.RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        ingest.stream_energy_totals(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = [(r.zone, r.response_id, r.energy_mwh, r.n_points) for r in ingest.energy_totals(spark, f"{scratch}/out").collect()]
+    assert got == [("Z1", 3, 3.0, 1)]
