@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.llm.common import saved
+from gridseries.session import new_run_dir
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -30,14 +31,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step shuffles links by node after pre-aggregation; the number of steps grows with
     the logarithm of the graph's size.  Links to itself and repeated links do no harm.
     """
-    links = saved(links.select("a", "b").filter("a != b").distinct())
+    spark = links.sparkSession
+    folder, step = new_run_dir(spark, "links"), 0
+    links = links.select("a", "b").filter("a != b").distinct()
     seen = None
     while True:
-        links = saved(_star(_star(links, True), False).filter("a != b").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        # A checkpoint hands on what the optimizer inferred about its columns, which multiplies
+        # from step to step until planning takes minutes.  A written table does not.
+        links.write.parquet(f"{folder}/{step}")
+        links = spark.read.schema(links.schema).parquet(f"{folder}/{step}")
+        if step:
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if state == seen:
+                break
+            seen = state
+        links, step = _star(_star(links, True), False).filter("a != b").distinct(), step + 1
     roots = links.select(F.col("b").alias("id")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         roots.select("id", F.col("id").alias("component")))
