@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,8 @@ COORDINATES = 48
 # A pair with similarity 0.8 has fewer collisions with a chance of 1.3e-5.
 MATCHES = 26
 SIMILARITY_PERCENT = 80
-# A family is compared in blocks of about so many documents, two blocks to a task.
-BLOCK = 1024
+# A large family is compared in blocks of about so many documents, at most two to a task.
+BLOCK = 512
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32) | np.uint32(1)
@@ -147,17 +147,10 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def confirmed_links(docs: DataFrame, grouped: DataFrame, id_col: str, text: str,
-                    shingle_words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between documents of a family whose full sets are similar enough."""
-    sizes = saved(grouped.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")))
-    # A family of several blocks is compared by pairs of blocks, so a task never holds more than two.
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
-    tasks = (grouped.join(sizes, "component").withColumn("own", own)
-             .select("id", "component", "own", F.explode(others).alias("other"))
-             .select("id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    members = docs.join(broadcast_if_small(grouped.select(F.col("id").alias(id_col))), id_col, "left_semi")
+def _compare(docs: DataFrame, dealt: DataFrame, id_col: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join similar documents dealt to the same ``group``."""
+    ids = dealt.select(F.col("id").alias(id_col)).distinct()
+    members = docs.join(broadcast_if_small(ids), id_col, "left_semi")
     sets = shingle_sets(members, id_col, text, shingle_words).dropDuplicates(["id"])
 
     def link(table: pa.Table) -> pa.Table:
@@ -168,10 +161,64 @@ def confirmed_links(docs: DataFrame, grouped: DataFrame, id_col: str, text: str,
         return pa.table({"a": pick(0), "b": pick(1)})
 
     id_type = docs.schema[id_col].dataType
-    return (sets.join(tasks, "id").groupBy("component", "low", "high")
+    return (sets.join(dealt.select("id", "group"), "id").groupBy("group")
             .applyInArrow(link, T.StructType().add("a", id_type).add("b", id_type)))
 
 
+def _blocks(n: Column) -> Column:
+    return F.ceil(n / F.lit(BLOCK)).cast("int")
+
+
+def _deal_families(grouped: DataFrame) -> DataFrame:
+    """Deal each document of a large family to two blocks at random, and small families whole."""
+    sizes = grouped.groupBy("component").agg(_blocks(F.count("*")).alias("blocks"))
+    deals = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
+    return (grouped.join(sizes, "component").select("id", "component", "blocks", F.explode(deals).alias("deal"))
+            .withColumn("group", F.struct("component", "deal", F.pmod(F.xxhash64("deal", "id"), "blocks").alias("low"))))
+
+
+def _deal_strays(large: DataFrame, joined: DataFrame) -> DataFrame:
+    """Deal the large families that are still in several parts, for the comparisons not made yet.
+
+    Documents outside a family's largest part meet each other and the whole family.  Those of
+    the largest part need not meet again, so its size alone costs nothing.
+    """
+    parts = (large.join(joined.withColumnRenamed("component", "part"), "id", "left")
+             .withColumn("part", F.coalesce("part", "id")))
+    sizes = parts.groupBy("component", "part").count()
+    mains = (sizes.groupBy("component")
+             .agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"))
+             .filter("n > main.count")
+             .select("component", F.col("main.part").alias("main"), _blocks(F.col("main.count")).alias("main_blocks"),
+                     _blocks(F.col("n") - F.col("main.count")).alias("stray_blocks")))
+    # Blocks of strays are numbered first, then those of the largest part.
+    own = F.when(F.col("part") != F.col("main"), F.pmod(F.xxhash64("id"), "stray_blocks")).otherwise(
+        F.col("stray_blocks") + F.pmod(F.xxhash64("id"), "main_blocks"))
+    last = F.when(F.col("own") < F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")).otherwise(
+        F.col("stray_blocks")) - 1
+    return (parts.join(mains, "component").withColumn("own", own.cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last))).filter("other != own")
+            .select("id", F.struct("component", F.least("own", "other").alias("low"),
+                                   F.greatest("own", "other").alias("high")).alias("group")))
+
+
+def linked_documents(docs: DataFrame, grouped: DataFrame, id_col: str, text: str,
+                     shingle_words: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of documents linked to others of their family on full sets.
+
+    A task holds at most about two blocks of a family.  Comparing random blocks joins nearly
+    all copies of a large group at once; only what stays apart is compared with everything.
+    """
+    dealt = saved(_deal_families(grouped))
+    options = (id_col, text, shingle_words, percent)
+    joined = connected_components(_compare(docs, dealt, *options))
+    strays = saved(_deal_strays(dealt.filter("blocks > 1 and deal = 0").select("id", "component"), joined))
+    if strays.isEmpty():
+        return joined
+    links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(links.union(_compare(docs, strays, *options)))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     shingle_words: int = 5, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -187,7 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     distinct = saved(sketched.filter("set_key is not null and id is not null").groupBy("set_key")
                      .agg(F.min(F.struct("id", "signature")).alias("first")).select("set_key", "first.*"))
     grouped = saved(families(distinct))
-    linked = connected_components(confirmed_links(docs, grouped, id_col, text, shingle_words, percent))
+    linked = linked_documents(docs, grouped, id_col, text, shingle_words, percent)
     roots = saved(distinct.select("set_key", "id").join(linked, "id", "left")
                   .select("set_key", F.coalesce("component", "id").alias("root")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))

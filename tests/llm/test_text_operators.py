@@ -95,6 +95,19 @@ def test_near_duplicates_compares_a_large_family_in_blocks(docs, monkeypatch):
     assert sorted(near_dedup.near_duplicates(docs, shingle_words=4).collect()) == want
 
 
+def test_near_duplicates_keeps_links_of_strays_in_a_large_family(spark, monkeypatch):
+    """Chains, where each text is close to its neighbours only, and a dense group that one joins."""
+    rng = random.Random(8)
+    invented = [f"w{rng.randrange(10 ** 6)}" for _ in range(400)]
+    chain = [" ".join(invented[6 * i:6 * i + 100]) for i in range(40)]
+    dense = [" ".join(invented[:100] + [f"end{i}"]) for i in range(40)]
+    rows = list(enumerate(chain + dense))
+    rng.shuffle(rows)
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_connected_components(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(60)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)]
