@@ -171,9 +171,11 @@ def _blocks(n: Column) -> Column:
 
 def _deal_families(grouped: DataFrame) -> DataFrame:
     """Deal each document of a large family to two blocks at random, and small families whole."""
-    sizes = grouped.groupBy("component").agg(_blocks(F.count("*")).alias("blocks"))
+    large = saved(grouped.groupBy("component").agg(_blocks(F.count("*")).alias("blocks")).filter("blocks > 1"))
     deals = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
-    return (grouped.join(sizes, "component").select("id", "component", "blocks", F.explode(deals).alias("deal"))
+    return (grouped.join(broadcast_if_small(large), "component", "left")
+            .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .select("id", "component", "blocks", F.explode(deals).alias("deal"))
             .withColumn("group", F.struct("component", "deal", F.pmod(F.xxhash64("deal", "id"), "blocks").alias("low"))))
 
 
@@ -183,8 +185,8 @@ def _deal_strays(large: DataFrame, joined: DataFrame) -> DataFrame:
     Documents outside a family's largest part meet each other and the whole family.  Those of
     the largest part need not meet again, so its size alone costs nothing.
     """
-    parts = (large.join(joined.withColumnRenamed("component", "part"), "id", "left")
-             .withColumn("part", F.coalesce("part", "id")))
+    parts = saved(large.join(joined.withColumnRenamed("component", "part"), "id", "left")
+                  .withColumn("part", F.coalesce("part", "id")))
     sizes = parts.groupBy("component", "part").count()
     mains = (sizes.groupBy("component")
              .agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"))
@@ -196,7 +198,7 @@ def _deal_strays(large: DataFrame, joined: DataFrame) -> DataFrame:
         F.col("stray_blocks") + F.pmod(F.xxhash64("id"), "main_blocks"))
     last = F.when(F.col("own") < F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")).otherwise(
         F.col("stray_blocks")) - 1
-    return (parts.join(mains, "component").withColumn("own", own.cast("int"))
+    return (parts.join(broadcast_if_small(saved(mains)), "component").withColumn("own", own.cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), last))).filter("other != own")
             .select("id", F.struct("component", F.least("own", "other").alias("low"),
                                    F.greatest("own", "other").alias("high")).alias("group")))
