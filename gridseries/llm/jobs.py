@@ -58,9 +58,13 @@ def write_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Pack the documents into as few sequences of 1,024 tokens as possible."""
-    return packing.pack_documents(read_table(spark, base, "documents"), SEQUENCE_TOKENS,
-                                  tokenizer_file("byte_bpe_50k.json"), END_ID)
+    """Pack the documents into as few sequences of 1,024 tokens as possible, and check sums of the pieces."""
+    packed = packing.pack_documents(read_table(spark, base, "documents"), SEQUENCE_TOKENS,
+                                    tokenizer_file("byte_bpe_50k.json"), END_ID)
+    place = F.struct("doc_id", "piece", "sequence_id", "offset")
+    return token_files.with_checksums(packed.withColumn("place", place), "place").select(
+        "place.doc_id", "place.piece", "start", F.col("n_tokens").alias("length"), "ids_crc32",
+        "place.sequence_id", "place.offset")
 
 
 def judge_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,6 @@ are packed anew, until the bound is met or a round saves nothing.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +16,9 @@ from pyspark.sql import types as T
 
 from gridseries.llm.common import saved
 from gridseries.llm.encoding import encoder
+from gridseries.llm.token_files import ROWS
+from gridseries.operators.joins import broadcast_if_small
+from gridseries.session import new_run_dir
 
 # Pieces in a group, about.
 GROUP = 1 << 14
@@ -25,7 +26,7 @@ GROUP = 1 << 14
 
 def cut_documents(docs: DataFrame, capacity: int, tokenizer: str, end_id: int,
                   id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: id, ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """Pieces of at most ``capacity`` tokens: id, ``piece``, ``start``, ``length``, ``token_ids``.
 
     The end id counts as the document's last token.  Only the first piece of a longer
     document may be short.
@@ -35,21 +36,25 @@ def cut_documents(docs: DataFrame, capacity: int, tokenizer: str, end_id: int,
     def cut(batches):
         encode_text = encoder(tokenizer).encode
         for batch in batches:
-            rows, columns = [], ([], [], [], [])
-            for i, body in enumerate(batch.column(1)):
-                ids = encode_text(body.as_py() or "") + end
-                n = len(ids) // 4
-                for piece, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
-                    start = max(0, stop - capacity)
-                    rows.append(i)
-                    for column, value in zip(columns, (piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop]))):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.int32()),
-                 *(pa.array(c, pa.int64()) for c in columns[1:])], names=schema.names)
+            for row in range(0, len(batch), ROWS):
+                part = batch.slice(row, ROWS)
+                ids = [encode_text(t or "") + end for t in part.column(1).to_pylist()]
+                rows, pieces, starts, lengths = [], [], [], []
+                for i, n in enumerate(len(x) // 4 for x in ids):
+                    for piece, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
+                        start = max(0, stop - capacity)
+                        rows.append(i)
+                        pieces.append(piece)
+                        starts.append(start)
+                        lengths.append(stop - start)
+                bounds = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
+                     pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), lists], names=schema.names)
 
     schema = (T.StructType().add(id_col, docs.schema[id_col].dataType).add("piece", "integer")
-              .add("start", "long").add("length", "long").add("ids_crc32", "long"))
+              .add("start", "long").add("length", "long").add("token_ids", T.ArrayType(T.IntegerType())))
     return docs.select(id_col, text).mapInArrow(cut, schema)
 
 
@@ -142,9 +147,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, capacity: int, tokenizer: str, end_id: int,
                    id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """All documents cut and placed: one row per piece, with ``sequence_id`` and ``offset``.
+    """All documents cut and placed: one row per piece, with its ``token_ids``, ``sequence_id`` and ``offset``.
 
     The pieces of a sequence follow each other from offset 0 without a gap.  A null text has
     only the end id.  Repeated rows are packed as often as they occur.
     """
-    return pack_pieces(cut_documents(docs, capacity, tokenizer, end_id, id_col, text), capacity)
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "pieces")
+    # The token ids wait in the shared folder; only lengths take part in the packing.
+    cut = cut_documents(docs, capacity, tokenizer, end_id, id_col, text)
+    cut.withColumn("piece_key", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    places = pack_pieces(pieces.select("piece_key", "length"), capacity).drop("length")
+    return pieces.join(broadcast_if_small(places), "piece_key").drop("piece_key")

@@ -171,9 +171,11 @@ def test_token_files(spark, docs, texts, empty, tokenizer, scratch):
 def test_packing(docs, texts, empty, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "GROUP", 16)  # several groups and rounds
     plain = Tokenizer.from_file(tokenizer)
-    sizes = {i: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    ids = {i: plain.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+    sizes = {i: len(x) for i, x in ids.items()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, 256, tokenizer, 2).collect():
+        assert r.token_ids == ids[r.doc_id][r.start:r.start + r.length]
         pieces[r.doc_id].append((r.piece, r.start, r.length))
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, size in sizes.items():
