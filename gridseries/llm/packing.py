@@ -126,18 +126,22 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     waiting, n, done, finished, round_no = pieces.filter(F.col("length") < capacity), int(counts[:-1].sum()), \
         int(counts[-1]), [full], 0
-    before = None
+    before = reopened = None
     while n:
         packed = saved(_pack_round(waiting, n, capacity, round_no))
         sequences, closed, left = packed.agg(
             F.sum((F.col("offset") == 0).cast("long")), F.sum(((F.col("offset") == 0) & (F.col("gap") == 0)).cast("long")),
             F.sum((F.col("gap") > 0).cast("long"))).first()
-        if done + sequences == bound or n <= GROUP or before is not None and done + sequences >= before:
+        if before is not None and done + sequences > before:
+            finished.append(reopened)  # the pieces stay where the last round had put them
+            break
+        if done + sequences == bound or n <= GROUP or done + sequences == before:
             finished.append(packed.drop("gap"))
             break
         before = done + sequences
         finished.append(packed.filter("gap = 0").drop("gap"))
-        waiting, n, done = packed.filter("gap > 0").select(pieces.columns), left, done + closed
+        reopened = packed.filter("gap > 0").drop("gap")
+        waiting, n, done = reopened.select(pieces.columns), left, done + closed
         round_no += 1
     out = finished[0]
     for part in finished[1:]:

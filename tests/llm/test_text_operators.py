@@ -194,6 +194,22 @@ def test_packing(docs, texts, empty, tokenizer, monkeypatch):
     assert packing.pack_documents(empty, 256, tokenizer, 2).count() == 0
 
 
+def test_packing_keeps_the_better_of_two_rounds(spark, monkeypatch):
+    """A second round that gives each piece a sequence of its own is not used."""
+    pack = packing._pack_round
+
+    def pack_worse(pieces, n, capacity, round_no):
+        if round_no == 0:
+            return pack(pieces, n, capacity, round_no)
+        return pieces.selectExpr("*", "(1L << 60) + id as sequence_id", "0L as offset", f"{capacity} - length as gap")
+
+    monkeypatch.setattr(packing, "GROUP", 16)
+    monkeypatch.setattr(packing, "_pack_round", pack_worse)
+    placed = packing.pack_pieces(spark.range(60).selectExpr("id", "id % 3 + 3 as length"), 10).collect()
+    assert sorted(r.id for r in placed) == list(range(60))
+    assert len({r.sequence_id for r in placed}) <= 40
+
+
 def test_fewest_sequences_is_a_lower_bound():
     lengths = np.array([6, 6, 6, 5, 4, 3, 1])
     assert packing.fewest_sequences(np.bincount(lengths, minlength=11)) == 4  # 31 tokens alone need 4
