@@ -4,8 +4,8 @@ The model is an interpolated n-gram model with modified Kneser-Ney smoothing.  I
 bytes, so it has no vocabulary to cap and knows every language.  A word that repeats the one
 before it is read as one mark that the model never learns, which makes droning text unlikely.
 Counts cover all trusted documents.  They live in tables sharded by n-gram, and probabilities
-come from joins of these tables.  Documents whose perplexity is far beyond a high quantile of
-the trusted documents of their language are rejected.
+come from joins of these tables.  Each document is held against the usual rate of its language;
+those that exceed it by far more than nearly all trusted documents do are rejected.
 """
 
 from __future__ import annotations
@@ -32,11 +32,9 @@ SHARD_GRAMS = 4_000_000
 # keeps short texts from being judged by a few odd letters.
 PRIOR_BYTES = 100
 QUANTILE = 0.99
-# Rejected documents have a perplexity of more than so many times the quantile: good text on
+# Rejected documents exceed the quantile by more than this factor in perplexity: good text on
 # a new subject reads a little unusual, while damaged text is off by far more.
 MARGIN = 1.5
-# Languages with fewer trusted documents are judged by the quantile of all languages.
-MIN_TRUSTED = 100
 
 
 def _grams(column: pa.Array):
@@ -170,30 +168,27 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` has ``id_col`` and ``trusted``; documents without a label are not trusted.
     Empty and null texts have the usual perplexity of their language and are kept; so is
-    everything if no document is trusted.  A null language is one of its own.
+    every document of a language without trusted ones.  A null language is one of its own.
     """
     trusted = labels.filter("trusted").select(F.col(id_col).alias("trusted_id")).distinct()
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
             .join(broadcast_if_small(trusted), F.col("id") == F.col("trusted_id"), "left")
             .select("id", "text", "lang", F.col("trusted_id").isNotNull().alias("trusted")))
     scores = saved(score_documents(rows, "trusted", "id"))
-    good = scores.filter("trusted")
-    usual = good.groupBy("lang").agg((F.sum("bits") / F.sum("n")).alias("usual"), F.count("*").alias("n_trusted"))
-    overall = good.agg(F.sum("bits") / F.sum("n")).first()[0]
+    # The median of all documents: the model has learned the trusted ones, so where they are few
+    # their own rate is far too low for others.
+    usual = scores.groupBy(F.col("lang").alias("of")).agg(
+        F.percentile_approx(F.try_divide("bits", "n"), 0.5, 10_000).alias("usual"), F.max("trusted").alias("judged"))
     # Languages are few; adaptive execution broadcasts the small table once it is measured.
-    rated = saved(scores.join(usual.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
-                  .withColumn("usual", F.coalesce("usual", F.lit(overall).cast("double"), F.lit(0.0)))
+    rated = saved(scores.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left")
+                  .withColumn("usual", F.coalesce("usual", F.lit(0.0)))
                   .withColumn("rate", (F.col("bits") + PRIOR_BYTES * F.col("usual")) / (F.col("n") + PRIOR_BYTES))
-                  .select("id", "lang", "trusted", "n_trusted", "rate"))
-    good = rated.filter("trusted")
-    limit = F.percentile_approx("rate", quantile, 10_000).alias("limit")
-    everywhere = good.agg(limit).first()[0]
-    limits = good.filter(F.col("n_trusted") >= MIN_TRUSTED).groupBy(F.col("lang").alias("of")).agg(limit)
-    bound = F.coalesce("limit", F.lit(everywhere).cast("double")) + F.log2(F.lit(margin))
-    return (rated.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
-            .select(F.col("id").alias(id_col), "lang", F.pow(F.lit(2.0), "rate").alias("perplexity"),
-                    F.pow(F.lit(2.0), bound).alias("threshold"),
-                    F.coalesce(F.col("rate") <= bound, F.lit(True)).alias("kept")))
+                  .select("id", "lang", "trusted", "judged", "usual", "rate"))
+    excess = rated.filter("trusted").agg(F.percentile_approx(F.col("rate") - F.col("usual"), quantile, 10_000)).first()[0]
+    bound = F.when(F.col("judged"), F.col("usual") + F.lit(excess).cast("double") + F.log2(F.lit(margin)))
+    return rated.select(F.col("id").alias(id_col), "lang", F.pow(F.lit(2.0), "rate").alias("perplexity"),
+                        F.pow(F.lit(2.0), bound).alias("threshold"),
+                        F.coalesce(F.col("rate") <= bound, F.lit(True)).alias("kept"))
 
 
 def drop_unusual(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text",

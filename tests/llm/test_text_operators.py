@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridseries.llm import (encoding, exact_dedup, html_text, mixing, near_dedup, packing, quality_model, rules,
@@ -289,6 +290,20 @@ def test_quality_of_held_out_documents(spark, medium):
     assert counts.get((0, True), 0) <= 0.15 * counts[0, False]
 
 
+def test_quality_of_languages_with_few_or_no_trusted_documents(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    labels = spark.read.parquet(f"{medium}/labels.parquet").join(docs.select("doc_id", "lang"), "doc_id")
+    one = labels.filter("lang = 'fr' and quality = 1 and toxic = 0").agg({"doc_id": "min"}).first()[0]
+    trusted = labels.selectExpr(
+        "doc_id", f"quality = 1 and toxic = 0 and lang <> 'es' and (lang <> 'fr' or doc_id = {one}) as trusted")
+    judged = quality_model.judge_quality(docs, trusted).drop("lang").join(labels, "doc_id", "left")
+    languages = docs.select("doc_id", F.col("lang").alias("of"))
+    counts = {tuple(r)[:3]: r["count"] for r in judged.join(languages, "doc_id").groupBy("of", "quality", "kept").count().collect()}
+    assert not any(of == "es" and not kept for of, _, kept in counts)
+    assert counts.get(("fr", 1, False), 0) <= 0.03 * counts["fr", 1, True]
+    assert counts["fr", 0, False] > counts.get(("fr", 0, True), 0)
+
+
 def test_quality_without_trusted_documents(docs, empty, spark):
     labels = spark.createDataFrame([], "doc_id long, trusted boolean")
     assert quality_model.judge_quality(docs, labels).filter("kept").count() == docs.count()
