@@ -1,7 +1,9 @@
 """Repeated passages: runs of sentences that occur in several places are kept only once.
 
-Texts are cut into sentences, and every run of ``RUN`` consecutive sentences is hashed.  All
-but the first occurrence of a run (by document id, then place) mark their sentences.
+Texts are cut into sentences, and every run of ``RUN`` consecutive sentences is hashed.  A
+passage can also repeat without whole sentences.  So spans of ``SPAN_WORDS`` words are hashed
+too, at places that depend on the words nearby alone.  All but the first occurrence of a run
+or span (by document id, then place) are removed.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from pyspark.sql import types as T
 
 from gridseries.llm.common import saved
 from gridseries.llm.words import Words, run_hashes, words_of
+from gridseries.operators.joins import broadcast_if_small
 
 RUN = 3
-# Longer sentences are cut after so many words.  So a passage of over 50 words has at least
-# one whole run, even if it starts and ends in the middle of sentences.
-SENTENCE_WORDS = 16
+# Of so many spans in a row, each a word further on, the one with the smallest hash is taken.  So
+# any SPAN_WORDS + NEARBY - 1 = 51 words have a span that is taken wherever they occur.
+SPAN_WORDS = 30
+NEARBY = 22
 # Shorter repeated stretches, such as a common phrase or heading, stay.
 MIN_WORDS = 30
 
@@ -35,60 +39,92 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first = np.zeros(n + 1, bool)
     first[1:n] = _STOP[words.data[words.ends[:-1] - 1]] | (lines[words.starts[1:]] > lines[words.ends[:-1] - 1])
     first[words.offsets] = True
-    place = np.arange(n) - np.maximum.accumulate(np.where(first[:n], np.arange(n), 0))
-    first[:n] |= place % SENTENCE_WORDS == 0
-    first[n] = True
     starts = np.flatnonzero(first)
     return starts, np.searchsorted(starts, words.offsets)
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each ``size`` values in a row."""
+    width = 1
+    while 2 * width <= size:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[:len(values) - (size - width)], values[size - width:])
+
+
+def word_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the spans that are taken."""
+    n = len(words.starts)
+    if n < SPAN_WORDS + NEARBY - 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    first = np.arange(n - SPAN_WORDS + 1)
+    hashes = run_hashes(words.hashes, first, first + SPAN_WORDS)
+    least = _sliding(np.minimum, hashes, NEARBY)
+    text_end = np.repeat(words.offsets[1:], np.diff(words.offsets))
+    least[first[:len(least)] + SPAN_WORDS + NEARBY - 1 > text_end[:len(least)]] = 0  # goes on in the next text
+    none = np.zeros(NEARBY - 1, np.uint64)
+    taken = np.flatnonzero(_sliding(np.maximum, np.concatenate((none, least, none)), NEARBY) == hashes)
+    return taken, hashes[taken]
+
+
 def run_occurrences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """``run`` (hash), ``id`` and ``place`` (number of its first sentence) of every run."""
+    """``run`` (hash), ``id`` and ``place`` of every run of sentences and span of words.
+
+    A place is the number of the first word in the text, times 2^32, plus the number of words.
+    """
     def find(batches):
         for batch in batches:
             for words in words_of(batch.column(1)):
                 starts, offsets = sentences(words)
                 runs = np.maximum(np.diff(offsets) - RUN + 1, 0)
-                texts = np.repeat(np.arange(len(words)), runs)
-                place = np.arange(len(texts)) - np.repeat(np.cumsum(runs) - runs, runs)
-                at = offsets[texts] + place
-                hashes = run_hashes(words.hashes, starts[at], starts[at + RUN]) if len(at) else np.zeros(0, np.uint64)
+                at = np.arange(runs.sum()) + np.repeat(offsets[:-1] - np.cumsum(runs) + runs, runs)
+                first, hashes = word_spans(words)
+                sizes = np.concatenate((starts[at + RUN] - starts[at], np.full(len(first), SPAN_WORDS)))
+                if len(at):
+                    hashes = np.concatenate((run_hashes(words.hashes, starts[at], starts[at + RUN]), hashes))
+                    first = np.concatenate((starts[at], first))
+                texts = np.searchsorted(words.offsets, first, "right") - 1
+                places = ((first - words.offsets[texts]) << 32) + sizes
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(words.first_row + texts)),
-                     pa.array(place.astype(np.int32))], names=["run", "id", "place"])
+                     pa.array(places.astype(np.int64))], names=["run", "id", "place"])
 
-    schema = (T.StructType().add("run", "long").add("id", docs.schema[id_col].dataType).add("place", "integer"))
+    schema = (T.StructType().add("run", "long").add("id", docs.schema[id_col].dataType).add("place", "long"))
     return docs.select(id_col, text).mapInArrow(find, schema)
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``places``: the runs of each document that are not the first of their kind."""
+    """``id`` and ``places``: the runs and spans of each document that are not the first of their kind."""
     runs = run_occurrences(docs, id_col, text)
-    firsts = saved(runs.groupBy("run").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-                   .filter("n > 1").select("run", "first"))
+    # Most runs occur once: they are told by their hashes alone.
+    repeated = saved(runs.groupBy("run").count().filter("count > 1").select("run"))
+    runs = saved(runs.join(broadcast_if_small(repeated), "run"))
+    firsts = saved(runs.groupBy("run").agg(F.min(F.struct("id", "place")).alias("first")))
     return (runs.join(firsts, "run").filter(~F.struct("id", "place").eqNullSafe(F.col("first")))
             .groupBy("id").agg(F.collect_set("place").alias("places")))
 
 
 def _cut(words: Words, places: list[list[int] | None]) -> tuple[list[str], list[list[str]]]:
     """Each text without its repeated stretches, and those."""
-    starts, offsets = sentences(words)
     texts, removed = [], []
     for i, marked in enumerate(places):
         low, high = words.text_bounds[i], words.text_bounds[i + 1]
         kept, gone, at = [], [], low
         if marked:
-            covered = np.zeros(offsets[i + 1] - offsets[i] + 2, np.int8)  # with a free one at each end
-            for step in range(RUN):
-                covered[np.array(marked) + 1 + step] = 1
-            edges = np.flatnonzero(np.diff(covered))
-            for a, b in zip(edges[::2] + offsets[i], edges[1::2] + offsets[i]):
-                if starts[b] - starts[a] >= MIN_WORDS:
-                    begin = words.starts[starts[a]]
-                    end = words.starts[starts[b]] if b < offsets[i + 1] else high
-                    kept.append(words.data[at:begin])
-                    gone.append(words.data[begin:end].tobytes().decode())
-                    at = end
+            marks = np.array(marked, np.int64)
+            first, size = marks >> 32, marks & 0xFFFFFFFF
+            steps = np.zeros(words.offsets[i + 1] - words.offsets[i] + 1, np.int64)
+            np.add.at(steps, first, 1)
+            np.add.at(steps, first + size, -1)
+            edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)) + words.offsets[i]
+            for a, b in zip(edges[::2], edges[1::2]):
+                if b - a < MIN_WORDS:
+                    continue
+                begin = words.starts[a]
+                end = words.starts[b] if b < words.offsets[i + 1] else high
+                kept.append(words.data[at:begin])
+                gone.append(words.data[begin:end].tobytes().decode())
+                at = end
         texts.append(b"".join([*(x.tobytes() for x in kept), words.data[at:high].tobytes()]).decode())
         removed.append(gone)
     return texts, removed
@@ -97,7 +133,8 @@ def _cut(words: Words, places: list[list[int] | None]) -> tuple[list[str], list[
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``text`` without repeated passages, and the ``removed`` ones.
 
-    Words are compared as written; white space between them does not count.  A passage that
+    Words are compared as written; white space between them does not count.  Of a passage that
+    begins or ends within a sentence, up to 21 words can stay at its ends.  A passage that
     a document repeats itself is also kept once.  A null text comes out empty.  Rows that
     repeat an id share their marks, so such rows should be equal.
     """

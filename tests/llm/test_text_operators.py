@@ -199,7 +199,10 @@ def test_packing_keeps_the_better_of_two_rounds(spark, monkeypatch):
     """A second round that gives each piece a sequence of its own is not used."""
     pack = packing._pack_round
 
+    rounds = []
+
     def pack_worse(pieces, n, capacity, round_no):
+        rounds.append(round_no)
         if round_no == 0:
             return pack(pieces, n, capacity, round_no)
         return pieces.selectExpr("*", "(1L << 60) + id as sequence_id", "0L as offset", f"{capacity} - length as gap")
@@ -208,7 +211,7 @@ def test_packing_keeps_the_better_of_two_rounds(spark, monkeypatch):
     monkeypatch.setattr(packing, "_pack_round", pack_worse)
     placed = packing.pack_pieces(spark.range(60).selectExpr("id", "id % 3 + 3 as length"), 10).collect()
     assert sorted(r.id for r in placed) == list(range(60))
-    assert len({r.sequence_id for r in placed}) <= 40
+    assert rounds == [0, 1] and len({r.sequence_id for r in placed}) <= 40
 
 
 def test_fewest_sequences_is_a_lower_bound():
@@ -267,6 +270,25 @@ def test_repeated_passages(spark, empty):
     assert spans.drop_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_within_sentences(spark):
+    """Any 51 words that stand in an earlier text are cut, wherever their sentences begin."""
+    rng = random.Random(4)
+    invent = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    rows, passages = [], []
+    for i in range(60):
+        passage = invent(51)
+        for at in range(rng.randrange(9, 30), 51, 25) if i % 2 else ():
+            passage[at] += "."
+        passages.append(" ".join(passage))
+        rows += [" ".join(invent(rng.randrange(40)) + passage + invent(rng.randrange(40))) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r for r in spans.drop_repeated_passages(docs).collect()}
+    for i, passage in enumerate(passages):
+        assert got[2 * i].text == rows[2 * i]
+        removed = got[2 * i + 1].removed
+        assert len(removed) == 1 and removed[0].strip() in passage and len(removed[0].split()) >= 30
+
+
 def test_visible_text():
     page = """<head><title>t</title><body><h1>Top  line</h1><p>One <b>bold<br>two<p>Three<ul><li>a<li>b<ol><li>x<li>y</ol></ul>
       <table><tr><th>Name<th>Qty<tr><td>Apple<td>3</table><pre> a
