@@ -23,8 +23,6 @@ RUN = 3
 # any SPAN_WORDS + NEARBY - 1 = 51 words have a span that is taken wherever they occur.
 SPAN_WORDS = 30
 NEARBY = 22
-# Shorter repeated stretches, such as a common phrase or heading, stay.
-MIN_WORDS = 30
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -118,8 +116,6 @@ def _cut(words: Words, places: list[list[int] | None]) -> tuple[list[str], list[
             np.add.at(steps, first + size, -1)
             edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)) + words.offsets[i]
             for a, b in zip(edges[::2], edges[1::2]):
-                if b - a < MIN_WORDS:
-                    continue
                 begin = words.starts[a]
                 end = words.starts[b] if b < words.offsets[i + 1] else high
                 kept.append(words.data[at:begin])

@@ -289,6 +289,14 @@ def test_repeated_passages_within_sentences(spark):
         assert len(removed) == 1 and removed[0].strip() in passage and len(removed[0].split()) >= 30
 
 
+def test_short_repeated_sentences_are_removed(spark):
+    same = "One more thing. It is short. Read it once."
+    docs = spark.createDataFrame([(1, "First text. " + same), (2, "Other text. " + same + " And more.")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in spans.drop_repeated_passages(docs).collect()}
+    assert got == {1: "First text. " + same, 2: "Other text. And more."}
+
+
 def test_visible_text():
     page = """<head><title>t</title><body><h1>Top  line</h1><p>One <b>bold<br>two<p>Three<ul><li>a<li>b<ol><li>x<li>y</ol></ul>
       <table><tr><th>Name<th>Qty<tr><td>Apple<td>3</table><pre> a
