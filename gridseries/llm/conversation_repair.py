@@ -16,16 +16,13 @@ holds a conversation's list of edits but never its texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridseries.llm.common import saved
+from gridseries.operators.folding import fold_groups, fold_ordered
 from gridseries.operators.joins import broadcast_if_small
 
 COSTS = {"D": 4, "I": 3, "K": 0, "R": 3}
@@ -44,9 +41,6 @@ _RANK = _DIGITS * _DIGIT_BITS
 _COST = _RANK + 2
 _LETTERS = " DIKR"
 
-# Results are handed on when they hold so many rows or characters.
-FLUSH_ROWS, FLUSH_CHARS = 5_000, 4_000_000
-
 # Turns are ordered by these; the first characters and a digest stand for the text.
 ORDER = ["turn", "role", "head", "digest"]
 
@@ -124,25 +118,6 @@ def _best(ways) -> dict[str, tuple[int, int]]:
     return found
 
 
-def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
-    """Each conversation's id and its rows, read as they are needed."""
-    rows = chain.from_iterable(zip(*[column.to_pylist() for column in batch.columns]) for batch in batches)
-    return ((key, (row[1:] for row in group)) for key, group in groupby(rows, key=lambda row: row[0]))
-
-
-def _batches(rows: Iterable[tuple], schema: T.StructType) -> Iterator[pa.RecordBatch]:
-    """Rows as Arrow batches of limited size; the last column of a row is its text."""
-    arrow, waiting, chars = to_arrow_schema(schema), [], 0
-    for row in chain(rows, [None]):
-        if row is not None:
-            waiting.append(row)
-            chars += len(row[-1])
-        if waiting and (row is None or len(waiting) >= FLUSH_ROWS or chars >= FLUSH_CHARS):
-            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*waiting), arrow)],
-                                             schema=arrow)
-            waiting, chars = [], 0
-
-
 def _keyed(turns: DataFrame) -> DataFrame:
     """The turns without nulls in role and text, and with what orders them."""
     text = F.coalesce("text", F.lit(""))
@@ -150,11 +125,6 @@ def _keyed(turns: DataFrame) -> DataFrame:
                         F.substring(text, 1, 32).alias("head"), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
 
 
-def _by_conversation(rows: DataFrame, *first: str) -> DataFrame:
-    """Each conversation in one partition, its rows in order."""
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *first, *ORDER)
-
-
 def _faults(keyed: DataFrame) -> DataFrame:
     """What the choice of edits needs to know of each turn: ``later`` tells a repeated one."""
     same = F.struct("conv_id", "role", "digest")
@@ -176,7 +146,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     numbers missing between the first and last turn, ``illegal`` neighbours that may not follow each
     other.  In ``audit``, K keeps, D deletes, R gives the turn to the other role and I inserts an empty one.
     """
-    def plan(rows: Iterator[tuple]) -> tuple:
+    def plan(rows: Iterator[tuple]) -> Iterator[tuple]:
         edits, before, low, high, numbers = CheapestEdits(), None, None, None, 0
         counts = dict.fromkeys(("blank", "duplicate", "truncated", "illegal"), 0)
         for turn, role, _, digest, fault, later in rows:
@@ -191,12 +161,10 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
                 low, high = turn if low is None else low, turn
             before = turn, role, digest
             edits.add(role[:1], fault)
-        return 0 if low is None else high - low + 1 - numbers, *counts.values(), *edits.result()
+        yield 0 if low is None else high - low + 1 - numbers, *counts.values(), *edits.result()
 
-    schema = T.StructType([turns.schema["conv_id"], *(T.StructField(c, T.LongType()) for c in (
-        "gaps", "blank", "duplicate", "truncated", "illegal", "cost")), T.StructField("audit", T.StringType())])
-    return _by_conversation(_faults(_keyed(turns))).mapInArrow(
-        lambda batches: _batches(((key, *plan(rows)) for key, rows in _conversations(batches)), schema), schema)
+    return fold_groups(_faults(_keyed(turns)), ["conv_id"], ORDER, plan,
+                       "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string")
 
 
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
@@ -208,7 +176,7 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     def repair(rows: Iterator[tuple]) -> Iterator[tuple]:
         last, place = "", 0
         for edit in next(rows)[-1]:
-            _, role, _, text = (None, "", None, "") if edit == "I" else next(rows)
+            _, _, role, *_, text = next(rows) if edit != "I" else (0, 0, "", "")
             if edit == "D":
                 continue
             if edit != "K":
@@ -219,11 +187,8 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     keyed = _keyed(turns).select("conv_id", F.lit(1).alias("part"), *ORDER, "text")
     # A conversation's edits come before its turns.
     edits = plans.select("conv_id", F.lit(0).alias("part"), F.col("audit").alias("text"))
-    rows = _by_conversation(keyed.unionByName(edits, allowMissingColumns=True), "part").select("conv_id", "turn", "role", "digest", "text")
-    schema = T.StructType([turns.schema["conv_id"], T.StructField("place", T.LongType()),
-                           *(T.StructField(c, T.StringType()) for c in ("edit", "role", "text"))])
-    return rows.mapInArrow(lambda batches: _batches(
-        ((key, *turn) for key, turns in _conversations(batches) for turn in repair(turns)), schema), schema)
+    return fold_groups(keyed.unionByName(edits, allowMissingColumns=True), ["conv_id"], ["part", *ORDER], repair,
+                       "place long, edit string, role string, text string")
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
@@ -231,12 +196,10 @@ def conversation_digests(repaired: DataFrame) -> DataFrame:
 
     ``repaired`` comes straight from ``repaired_turns``, whose order this relies on.
     """
-    def digest(turns: Iterator[tuple]) -> str:
+    def digest(turns: Iterator[tuple]) -> Iterator[tuple]:
         state = hashlib.sha256()
         for place, role, text in turns:
             state.update(f"{chr(10) if place else ''}{role}:{text}".encode())
-        return state.hexdigest()
+        yield (state.hexdigest(),)
 
-    schema = T.StructType([repaired.schema["conv_id"], T.StructField("sha256", T.StringType())])
-    return repaired.select("conv_id", "place", "role", "text").mapInArrow(
-        lambda batches: _batches(((key, digest(turns)) for key, turns in _conversations(batches)), schema), schema)
+    return fold_ordered(repaired.select("conv_id", "place", "role", "text"), ["conv_id"], digest, "sha256 string")

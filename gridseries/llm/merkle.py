@@ -21,6 +21,8 @@ from gridseries.operators.joins import broadcast_if_small
 from gridseries.operators.rowindex import id_block, number_within_units
 
 ARITY = 16
+# A task numbers at most 2 ** BLOCK_BITS rows of consecutive ids at a time.
+BLOCK_BITS = 12
 
 
 def leaf_digest(fields: Sequence[Column | str]) -> Column:
@@ -99,7 +101,7 @@ def add_proofs(rows: DataFrame, id_col: str = "doc_id", group: str = "source", l
     leaves = kept.select(tree.alias("tree"), F.col(id_col).alias("id"), F.col(leaf).alias("digest"),
                          F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"))
     sizes = leaves.groupBy("tree").agg(F.count("*").alias("nodes"))
-    numbered = number_within_units(leaves, ["tree"], id_block("id"), ["id", "digest"], "place")
+    numbered = number_within_units(leaves, ["tree"], id_block("id", BLOCK_BITS), ["id", "digest"], "place")
     leaves, subroots = _trees(saved(numbered.join(broadcast_if_small(sizes), "tree").drop("id")))
 
     # The first bytes of a group's name are blocks to number the groups by, so these may be many too.
