@@ -96,9 +96,7 @@ def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
         F.when(parsed, _size0(ts)).otherwise(F.lit(0)).cast("int").alias("n_series"),
         F.when(parsed, F.coalesce(F.aggregate(periods, F.lit(0), lambda a, x: a + x), F.lit(0)))
         .otherwise(F.lit(0)).cast("int").alias("n_periods"),
-        F.when(parsed, F.coalesce(F.aggregate(ts, F.lit(0).cast("long"), lambda a, s: a + F.coalesce(
-            _points_of(s), F.lit(0)).cast("long")), F.lit(0)))
-        .otherwise(F.lit(0)).cast("long").alias("n_points"),
+        F.when(parsed, point_count("doc")).otherwise(F.lit(0)).cast("long").alias("n_points"),
     )
     return out
 
@@ -146,6 +144,12 @@ def _points_of(s: Column) -> Column:
                        lambda a, x: a + x)
 
 
+def point_count(doc: str = "doc") -> Column:
+    """Number of points of a body."""
+    return F.coalesce(F.aggregate(F.col(f"{doc}.time_series"), F.lit(0).cast("long"),
+                                  lambda n, s: n + F.coalesce(_points_of(s), F.lit(0)).cast("long")), F.lit(0))
+
+
 def _any_series(ts: Column, pred) -> Column:
     """Some series that has points satisfies ``pred`` (false for a missing array)."""
     return F.coalesce(F.exists(ts, lambda s: (F.coalesce(_points_of(s), F.lit(0)) > 0) & pred(s)),
