@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.codes import decode_production_type as decode_expr
 from gridseries.functions.codes import is_mapped_code
-from gridseries.operators.joins import broadcast_measured
+from gridseries.operators.joins import broadcast_if_small, broadcast_measured
 from gridseries.operators.rowindex import id_block, number_within_units
 
 UNIT = ["zone", "year"]
@@ -125,6 +125,34 @@ def normalize_generation(records: DataFrame, columns: dict[str, str] | None = No
     return kept.select(*([order] if keep_order_column else []), *unit, "row_index", *columns.values(), *extra)
 
 
+def label_at(code_table: DataFrame) -> DataFrame:
+    """The code table with one row per ``code``: its ``periods``, latest first."""
+    period = F.struct("valid_from", "valid_to", "label")
+    return code_table.where("code is not null and label is not null").groupBy("code").agg(
+        F.sort_array(F.collect_set(period), asc=False).alias("periods"))
+
+
+def normalize_with_dated_codes(records: DataFrame, code_table: DataFrame,
+                               columns: dict[str, str] | None = None) -> DataFrame:
+    """``normalize_generation`` with a table of codes whose meanings change over time.
+
+    ``code_table`` has ``code``, ``label``, ``valid_from`` (included) and ``valid_to`` (not included); a null date
+    is open.  A record gets the label valid at its timestamp or, without one, at the start of its
+    year (UTC); where several are, the one valid since the latest date.  Without any it is dropped.
+    """
+    columns = RECORD_COLUMNS if columns is None else columns
+    flags = required_flags(list(columns.values()))
+    numbered = add_row_index(project_records(records, columns), unit_flags=flags)
+    passing = numbered.where(reduce(lambda a, b: a & b, [F.col(f) for f in flags]))
+    year_start = F.timestamp_seconds(F.unix_date(F.make_date("year", F.lit(1), F.lit(1))).cast("long") * 86400)
+    at = F.coalesce("timestamp", year_start)
+    valid = F.filter("periods", lambda p: F.coalesce(p["valid_from"] <= F.col("_at"), F.lit(True))
+                     & F.coalesce(p["valid_to"] > F.col("_at"), F.lit(True)))
+    known = broadcast_if_small(label_at(code_table).withColumnRenamed("code", "production_type"))
+    decoded = passing.withColumn("_at", at).join(known, "production_type").withColumn("production_type", F.get(valid, F.lit(0))["label"])
+    return drop_unmapped(decoded).select(*GENERATION_COLUMNS)
+
+
 def passing_units(projected: DataFrame, unit: list[str] | None = None) -> DataFrame:
     """The units whose every required field is non-null in at least one record."""
     unit = UNIT if unit is None else unit

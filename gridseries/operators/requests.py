@@ -7,9 +7,11 @@ before anything is fetched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.operators.joins import broadcast_if_small
+
 UNIT = ["zone", "year"]
 
 # Years the platform publishes; requests outside are reported as odd.
@@ -83,3 +85,28 @@ def requested_never_fetched(requests: DataFrame, zones: DataFrame, responses: Da
                                      F.count_distinct("run_id").alias("n_runs"))
     fetched = responses.select(*UNIT).distinct()
     return units.join(fetched, UNIT, "left_anti")
+
+
+def suggest_zones(requests: DataFrame, zones: DataFrame, max_distance: int = 3) -> DataFrame:
+    """For each unsupported zone text the catalog zones that were probably meant.
+
+    Texts are compared without case and white space at their edges, by the fewest characters to
+    insert, delete or replace.  ``suggestions`` holds all zones at the smallest ``distance``, if that is
+    at most ``max_distance``.  Only texts of nearly equal length meet, so the join is by length.
+    """
+    def plain(zone: str) -> Column:
+        return F.lower(F.regexp_replace(zone, r"(?U)^\s+|\s+$", ""))
+
+    asked = (requests.join(catalog_zones(zones), "zone", "left_anti").where("zone is not null")
+             .groupBy("zone").agg(F.count_distinct("run_id").alias("n_runs")).withColumn("_text", plain("zone")))
+    near = F.sequence(F.length("_known") - max_distance, F.length("_known") + max_distance)
+    catalog = (catalog_zones(zones).where("zone is not null").select(F.col("zone").alias("_zone"), plain("zone").alias("_known"))
+               .select("_zone", "_known", F.explode(near).alias("_length")))
+    distance = F.levenshtein("_text", "_known")
+    met = (asked.join(broadcast_if_small(catalog), F.length("_text") == F.col("_length"), "left")
+           .groupBy("zone", "n_runs").agg(F.collect_list(F.struct(distance.alias("distance"), "_zone")).alias("_met")))
+    least = F.array_min(F.transform("_met", lambda m: m["distance"]))
+    chosen = F.transform(F.filter("_met", lambda m: m["distance"] == F.col("distance")), lambda m: m["_zone"])
+    return (met.withColumn("distance", F.when(least <= max_distance, least).cast("int"))
+            .select("zone", F.sort_array(F.coalesce(chosen, F.array().cast("array<string>"))).alias("suggestions"),
+                    "distance", "n_runs"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.operators import documents, normalize
+from gridseries.operators import documents, normalize, outages
 from gridseries.functions.timestamps import utc_date
 from gridseries.plans.common import CODES_SQL, STEPS_SQL
 from gridseries.session import new_run_dir
@@ -323,3 +323,22 @@ SELECT 'responses', response_id, zone, year, psr_type, plant_name, mrid, quantit
        resolution, position, timestamp
 FROM timed
 """
+
+
+def outage_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """The platform's outages, the units they hit and how many of these still need fetching."""
+    return outages.outage_episodes(_responses(spark, base))
+
+
+OUTAGE_EPISODES_SQL = f"""
+WITH {OUTCOMES_CTE_SQL},
+sequence AS (SELECT *, row_number() OVER (ORDER BY fetched_at, response_id) AS pos FROM outcomes),
+grouped AS (SELECT *, count(*) FILTER (WHERE fetch_state <> 'UNAVAILABLE') OVER (ORDER BY pos) AS answered FROM sequence),
+failed AS (SELECT * FROM grouped WHERE fetch_state = 'UNAVAILABLE'),
+finished AS (SELECT zone, year, max(pos) AS last FROM sequence WHERE outcome IN ('WRITTEN', 'NO_DATA') GROUP BY zone, year)
+SELECT arg_min(e.response_id, e.pos) AS first_response_id, min(e.fetched_at) AS started_at,
+       (SELECT min(q.fetched_at) FROM sequence q WHERE q.pos = max(e.pos) + 1) AS ended_at,
+       count(*) AS n_attempts, count(DISTINCT (e.zone, e.year)) AS n_units,
+       count(DISTINCT CASE WHEN coalesce(d.last, 0) < e.pos THEN (e.zone, e.year) END) AS n_open
+FROM failed e LEFT JOIN finished d ON d.zone = e.zone AND d.year = e.year GROUP BY e.answered
+"""

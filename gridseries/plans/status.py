@@ -264,3 +264,22 @@ WHERE zone IN (SELECT zone FROM bidding_zones)
   AND (zone, year) NOT IN (SELECT (zone, year) FROM api_responses)
 GROUP BY zone, year
 """
+
+
+def suggest_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog zones probably meant by each unsupported zone text."""
+    return request_ops.suggest_zones(_t(spark, base, "unit_requests"), _t(spark, base, "bidding_zones"))
+
+
+SUGGEST_ZONES_SQL = """
+WITH asked AS (
+  SELECT zone, count(DISTINCT run_id) AS n_runs FROM unit_requests
+  WHERE zone NOT IN (SELECT zone FROM bidding_zones) GROUP BY zone),
+met AS (
+  SELECT a.zone, a.n_runs, z.zone AS known, levenshtein(lower(trim(a.zone)), lower(trim(z.zone))) AS d
+  FROM asked a CROSS JOIN (SELECT DISTINCT zone FROM bidding_zones) z),
+best AS (SELECT zone, min(d) AS d FROM met GROUP BY zone HAVING min(d) <= 3)
+SELECT a.zone, coalesce(list_sort((SELECT list(m.known) FROM met m WHERE m.zone = a.zone AND m.d = b.d)), []) AS suggestions,
+       CAST(b.d AS INTEGER) AS distance, a.n_runs
+FROM asked a LEFT JOIN best b ON b.zone = a.zone
+"""

@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridseries.operators import documents
 from gridseries.operators.energy import energy_points
+from gridseries.operators.joins import broadcast_if_small
 from gridseries.operators.rowindex import number_by_global_order
 from gridseries.sources import archive as store
 from gridseries.sources.ledger import LedgerStore
+from gridseries.sources.response_files import stream_response_files
 
 RESPONSE_SCHEMA = ("response_id bigint, zone string, year int, period_start bigint, "
                    "period_end bigint, fetch_state string, body string, fetched_at timestamp, "
@@ -183,6 +185,52 @@ def stream_unit_status(spark: SparkSession, output_path: str) -> DataFrame:
                                                        "n_rows")
 
 
+# --- raw response files -----------------------------------------------------------------
+
+CHOSEN_SCHEMA = "zone string, year int, response_id bigint, fetched_at timestamp"
+CHOSEN_COLUMNS = [*UNIT, "response_id", "fetched_at"]
+GENERATION_SCHEMA = ("zone string, year int, response_id bigint, row_index bigint, production_type string, "
+                     "plant_name string, quantity double, unit string, timestamp timestamp")
+
+
+def _files_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str) -> None:
+    chosen_path = f"{output_path}/chosen"
+    held = _previous_batch(spark, chosen_path, CHOSEN_SCHEMA, batch_id)
+    newest = documents.latest_per_unit(batch.select(*CHOSEN_COLUMNS)).select(*CHOSEN_COLUMNS)
+    newer = _newer(newest, held).checkpoint()
+    bodies = batch.join(broadcast_if_small(newer.select("response_id")), "response_id", "left_semi")
+    _write_batch(documents.normalize_responses(bodies), f"{output_path}/rows", batch_id)
+    if held is not None:
+        newer = held.join(newer.select(*UNIT), UNIT, "left_anti").unionByName(newer)
+    _write_batch(newer, chosen_path, batch_id)
+
+
+def ingest_response_files(spark: SparkSession, folder: str, output_path: str, checkpoint_path: str,
+                          files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Keep the generation rows of a folder of raw response files current as files land.
+
+    A unit's newest file by fetch time counts, even if it is damaged and gives no rows.  Each batch
+    adds the rows of files that are newer than what their unit had; rows of replaced files are
+    skipped when the table is read.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _files_batch(spark, batch, batch_id, output_path)
+
+    writer = (stream_response_files(spark, folder, files_per_batch).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def ingested_generation(spark: SparkSession, output_path: str) -> DataFrame:
+    """The generation table as the last finished batch left it."""
+    chosen = spark.read.schema(CHOSEN_SCHEMA + ", batch bigint").parquet(f"{output_path}/chosen")
+    last = chosen.agg(F.max("batch")).first()[0]
+    current = chosen.where(F.col("batch") == F.lit(last)).select(*UNIT, "response_id")
+    rows = spark.read.schema(GENERATION_SCHEMA + ", batch bigint").parquet(f"{output_path}/rows").drop("batch")
+    return rows.join(broadcast_if_small(current), [*UNIT, "response_id"], "left_semi")
+
+
 # --- energy totals -----------------------------------------------------------------------
 
 ENERGY_SCHEMA = ("zone string, year int, production_type string, response_id bigint, "
