@@ -77,8 +77,10 @@ def decode_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
     series = F.transform(F.col("_outer.time_series"), lambda s: F.from_json(s, SERIES_SCHEMA))
     doc = F.when(F.col("_keys").isNotNull(), F.struct(
         F.col("_outer.zone").alias("zone"), F.col("_outer.year").alias("year"), series.alias("time_series")))
-    out = (responses.withColumn("_keys", _object_keys(body)).withColumn("_outer", outer)
-           .withColumn("doc", doc))
+    # Exploding a list of one keeps the optimizer from parsing again for every later use of a column.
+    once = lambda *columns: F.inline(F.array(F.struct(*columns)))
+    out = (responses.select("*", once(_object_keys(body).alias("_keys"), outer.alias("_outer")))
+           .select("*", once(doc.alias("doc"))))
     is_object = F.col("_keys").isNotNull()
     has_ts_key = F.coalesce(F.array_contains(F.col("_keys"), F.lit("time_series")), F.lit(False))
     ts = F.col("doc.time_series")

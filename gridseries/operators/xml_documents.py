@@ -66,7 +66,9 @@ def decode_xml_responses(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     series = F.from_xml(F.when(is_xml_document(body), body), XML_SCHEMA, _OPTIONS)["time_series"]
     rest = [c for c in responses.columns if c != "body"]
-    decoded = responses.select(*rest, F.struct(F.transform(series, _typed).alias("time_series")).alias("doc"))
+    # Exploding a list of one keeps the optimizer from parsing again for every later use of ``doc``.
+    parsed = responses.select(*rest, F.explode(F.array(F.struct(series.alias("time_series")))).alias("doc"))
+    decoded = parsed.withColumn("doc", F.explode(F.array(F.struct(F.transform("doc.time_series", _typed).alias("time_series")))))
     return decoded.select("*", F.col("doc.time_series").isNotNull().alias("is_object"),
                           documents.point_count("doc").alias("n_points"))
 

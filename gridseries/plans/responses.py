@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.operators import documents, normalize, outages
+from gridseries.operators import documents, normalize, open_records, outages
 from gridseries.functions.timestamps import utc_date
 from gridseries.plans.common import CODES_SQL, STEPS_SQL
 from gridseries.session import new_run_dir
@@ -342,3 +342,17 @@ SELECT arg_min(e.response_id, e.pos) AS first_response_id, min(e.fetched_at) AS
        count(DISTINCT CASE WHEN coalesce(d.last, 0) < e.pos THEN (e.zone, e.year) END) AS n_open
 FROM failed e LEFT JOIN finished d ON d.zone = e.zone AND d.year = e.year GROUP BY e.answered
 """
+
+
+def tabulate_open_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Write all records with every field found as one table, and report which fields each unit has.
+
+    Units that lack a required field are written beside the records, as ``rejected``.
+    """
+    folder = new_run_dir(spark, "open-records")
+    levels = open_records.record_levels(_responses(spark, base)).checkpoint()
+    fields = open_records.open_fields(levels)
+    profile = open_records.profile_fields(levels, fields).checkpoint()
+    open_records.record_table(levels, fields, profile).write.parquet(f"{folder}/records")
+    open_records.units_to_reject(profile).write.parquet(f"{folder}/rejected")
+    return profile

@@ -22,22 +22,41 @@ def response_path(zone: str = "zone", year: str = "year", fetched_at: str = "fet
                     F.unix_micros(fetched_at).cast("string"), F.lit("-"), F.col(response_id).cast("string"), F.lit(".json"))
 
 
-def _responses(files: DataFrame) -> DataFrame:
-    """Files as rows like those of a response table; files of other names are left out."""
+def _described(files: DataFrame, *more: Column) -> DataFrame:
+    """What the paths tell; files of other names are left out."""
     part = lambda i: F.regexp_extract("path", PATH, i)
     return files.where(F.col("path").rlike(PATH)).select(
         part(4).cast("long").alias("response_id"), F.url_decode(F.replace(part(1), F.lit("~"), F.lit("%"))).alias("zone"),
-        part(2).cast("int").alias("year"), F.lit("OK").alias("fetch_state"), F.col("content").cast("string").alias("body"),
-        F.timestamp_micros(part(3).cast("long")).alias("fetched_at"), F.col("modificationTime").alias("landed_at"),
-        F.col("path").alias("file_name"))
+        part(2).cast("int").alias("year"), F.timestamp_micros(part(3).cast("long")).alias("fetched_at"), *more)
+
+
+def _responses(files: DataFrame) -> DataFrame:
+    """Files as rows like those of a response table."""
+    return _described(files, F.lit("OK").alias("fetch_state"), F.col("content").cast("string").alias("body"))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses of ``folder`` whose files are empty.
+
+    Spark leaves such files out when it reads, yet an empty answer may be a unit's newest.  So they are
+    told by comparing its list of files with those that have a length.
+    """
+    files = _files(spark, folder)
+    listed = _described(spark.createDataFrame([(path,) for path in files.inputFiles()], "path string"))
+    return listed.join(_described(files).select("response_id", "zone", "year"), ["response_id", "zone", "year"], "left_anti")
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every response file below ``folder``; an empty file is an empty body."""
-    return _responses(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
+    empty = empty_files(spark, folder).withColumn("fetch_state", F.lit("OK")).withColumn("body", F.lit(""))
+    return _responses(_files(spark, folder)).unionByName(empty.select("response_id", "zone", "year", "fetched_at", "fetch_state", "body"))
 
 
 def stream_response_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same files as a stream, each handed on once, oldest first."""
+    """The files as a stream, each handed on once, oldest first; empty ones are left out."""
     return _responses(spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
                       .option("maxFilesPerTrigger", files_per_batch).load(folder))

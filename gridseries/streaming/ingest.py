@@ -27,7 +27,7 @@ from gridseries.operators.joins import broadcast_if_small
 from gridseries.operators.rowindex import number_by_global_order
 from gridseries.sources import archive as store
 from gridseries.sources.ledger import LedgerStore
-from gridseries.sources.response_files import stream_response_files
+from gridseries.sources.response_files import empty_files, stream_response_files
 
 RESPONSE_SCHEMA = ("response_id bigint, zone string, year int, period_start bigint, "
                    "period_end bigint, fetch_state string, body string, fetched_at timestamp, "
@@ -193,10 +193,12 @@ GENERATION_SCHEMA = ("zone string, year int, response_id bigint, row_index bigin
                      "plant_name string, quantity double, unit string, timestamp timestamp")
 
 
-def _files_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str) -> None:
+def _files_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, output_path: str) -> None:
     chosen_path = f"{output_path}/chosen"
     held = _previous_batch(spark, chosen_path, CHOSEN_SCHEMA, batch_id)
-    newest = documents.latest_per_unit(batch.select(*CHOSEN_COLUMNS)).select(*CHOSEN_COLUMNS)
+    # Batches lack empty files, which count too.
+    landed = batch.select(*CHOSEN_COLUMNS).unionByName(empty_files(spark, folder).select(*CHOSEN_COLUMNS))
+    newest = documents.latest_per_unit(landed).select(*CHOSEN_COLUMNS)
     newer = _newer(newest, held).checkpoint()
     bodies = batch.join(broadcast_if_small(newer.select("response_id")), "response_id", "left_semi")
     _write_batch(documents.normalize_responses(bodies), f"{output_path}/rows", batch_id)
@@ -214,7 +216,7 @@ def ingest_response_files(spark: SparkSession, folder: str, output_path: str, ch
     skipped when the table is read.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _files_batch(spark, batch, batch_id, output_path)
+        _files_batch(spark, batch, batch_id, folder, output_path)
 
     writer = (stream_response_files(spark, folder, files_per_batch).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint_path))
