@@ -12,6 +12,18 @@ from gridseries.session import checkpoint_root
 BLANKS = r"[ \t-\r]"
 
 
+# Texts that go to Python workers at a time; Spark's own limit of 10,000 takes ten times the memory.
+TEXTS_PER_BATCH = 1_000
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting how many rows its session hands to Python workers at a time."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return df
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder.
 

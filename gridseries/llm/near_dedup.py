@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.llm.common import saved, without
+from gridseries.llm.common import saved, small_batches, without
 from gridseries.llm.components import connected_components
 from gridseries.llm.words import mix, window_hashes, words_of
 from gridseries.operators.joins import broadcast_if_small
@@ -30,8 +30,9 @@ COORDINATES = 48
 # A pair with similarity 0.8 has fewer collisions with a chance of 1.3e-5.
 MATCHES = 26
 SIMILARITY_PERCENT = 80
-# A large family is compared in blocks of about so many documents, at most two to a task.
+# A large family is compared in blocks of about so many documents or shingles, at most two to a task.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 19
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32) | np.uint32(1)
@@ -165,17 +166,18 @@ def _compare(docs: DataFrame, dealt: DataFrame, id_col: str, text: str, shingle_
             .applyInArrow(link, T.StructType().add("a", id_type).add("b", id_type)))
 
 
-def _blocks(n: Column) -> Column:
-    return F.ceil(n / F.lit(BLOCK)).cast("int")
+def _blocks(n: Column, shingles: Column) -> Column:
+    """How many blocks hold ``n`` documents with so many shingles."""
+    return F.ceil(F.greatest(n / F.lit(BLOCK), shingles / F.lit(BLOCK_SHINGLES))).cast("int")
 
 
 def _deal_families(grouped: DataFrame) -> DataFrame:
     """Deal each document of a large family to two blocks at random, and small families whole."""
-    large = saved(grouped.groupBy("component").agg(_blocks(F.count("*")).alias("blocks")).filter("blocks > 1"))
+    large = saved(grouped.groupBy("component").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")).filter("blocks > 1"))
     deals = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
     return (grouped.join(broadcast_if_small(large), "component", "left")
             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-            .select("id", "component", "blocks", F.explode(deals).alias("deal"))
+            .select("id", "component", "n_shingles", "blocks", F.explode(deals).alias("deal"))
             .withColumn("group", F.struct("component", "deal", F.pmod(F.xxhash64("deal", "id"), "blocks").alias("low"))))
 
 
@@ -187,12 +189,14 @@ def _deal_strays(large: DataFrame, joined: DataFrame) -> DataFrame:
     """
     parts = saved(large.join(joined.withColumnRenamed("component", "part"), "id", "left")
                   .withColumn("part", F.coalesce("part", "id")))
-    sizes = parts.groupBy("component", "part").count()
+    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("shingles"))
     mains = (sizes.groupBy("component")
-             .agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"))
+             .agg(F.max(F.struct("count", "part", "shingles")).alias("main"), F.sum("count").alias("n"),
+                  F.sum("shingles").alias("shingles"))
              .filter("n > main.count")
-             .select("component", F.col("main.part").alias("main"), _blocks(F.col("main.count")).alias("main_blocks"),
-                     _blocks(F.col("n") - F.col("main.count")).alias("stray_blocks")))
+             .select("component", F.col("main.part").alias("main"),
+                     _blocks(F.col("main.count"), F.col("main.shingles")).alias("main_blocks"),
+                     _blocks(F.col("n") - F.col("main.count"), F.col("shingles") - F.col("main.shingles")).alias("stray_blocks")))
     # Blocks of strays are numbered first, then those of the largest part.
     own = F.when(F.col("part") != F.col("main"), F.pmod(F.xxhash64("id"), "stray_blocks")).otherwise(
         F.col("stray_blocks") + F.pmod(F.xxhash64("id"), "main_blocks"))
@@ -208,13 +212,15 @@ def linked_documents(docs: DataFrame, grouped: DataFrame, id_col: str, text: str
                      shingle_words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of documents linked to others of their family on full sets.
 
+    ``grouped`` has ``id``, ``component`` and ``n_shingles``.
+
     A task holds at most about two blocks of a family.  Comparing random blocks joins nearly
     all copies of a large group at once; only what stays apart is compared with everything.
     """
     dealt = saved(_deal_families(grouped))
     options = (id_col, text, shingle_words, percent)
     joined = connected_components(_compare(docs, dealt, *options))
-    strays = saved(_deal_strays(dealt.filter("blocks > 1 and deal = 0").select("id", "component"), joined))
+    strays = saved(_deal_strays(dealt.filter("blocks > 1 and deal = 0").select("id", "component", "n_shingles"), joined))
     if strays.isEmpty():
         return joined
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
@@ -232,10 +238,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     that repeat an id should repeat the text too; they are kept or dropped together.
     Rows with a null id are linked with nothing.
     """
-    sketched = saved(sketches(docs, id_col, text, shingle_words))
+    sketched = saved(sketches(small_batches(docs), id_col, text, shingle_words))
     distinct = saved(sketched.filter("set_key is not null and id is not null").groupBy("set_key")
-                     .agg(F.min(F.struct("id", "signature")).alias("first")).select("set_key", "first.*"))
-    grouped = saved(families(distinct))
+                     .agg(F.min(F.struct("id", "signature", "n_shingles")).alias("first")).select("set_key", "first.*"))
+    grouped = saved(families(distinct).join(distinct.select("id", "n_shingles"), "id"))
     linked = linked_documents(docs, grouped, id_col, text, shingle_words, percent)
     roots = saved(distinct.select("set_key", "id").join(linked, "id", "left")
                   .select("set_key", F.coalesce("component", "id").alias("root")))
