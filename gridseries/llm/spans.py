@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.llm.common import saved
+from gridseries.llm.common import saved, small_batches
 from gridseries.llm.words import Words, run_hashes, words_of
 from gridseries.operators.joins import broadcast_if_small
 
@@ -24,6 +24,9 @@ RUN = 3
 SPAN_WORDS = 30
 NEARBY = 22
 
+# Hashes of repeated runs are marked in so many bits (32 MB), by which others are left out early.
+MARK_BITS = 28
+
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
 
@@ -65,11 +68,29 @@ def word_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return taken, hashes[taken]
 
 
-def run_occurrences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+def mark_runs(runs: DataFrame) -> np.ndarray:
+    """A bit for each possible end of a hash, set if a hash in ``run`` ends so.
+
+    Its size is fixed, so the driver can hold it whatever the number of runs.  The more there are, the
+    more others pass by chance; what passes is looked up exactly later on.
+    """
+    end = F.col("run").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+    parts = (runs.groupBy(F.shiftright(end, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(end.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")))
+    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def run_occurrences(docs: DataFrame, id_col: str, text: str, marks: np.ndarray | None = None) -> DataFrame:
     """``run`` (hash), ``id`` and ``place`` of every run of sentences and span of words.
 
     A place is the number of the first word in the text, times 2^32, plus the number of words.
+    With ``marks`` only runs whose mark is set are returned.
     """
+    marks = None if marks is None else docs.sparkSession.sparkContext.broadcast(marks)
+
     def find(batches):
         for batch in batches:
             for words in words_of(batch.column(1)):
@@ -81,6 +102,10 @@ def run_occurrences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
                 if len(at):
                     hashes = np.concatenate((run_hashes(words.hashes, starts[at], starts[at + RUN]), hashes))
                     first = np.concatenate((starts[at], first))
+                if marks is not None:
+                    ends = hashes & np.uint64((1 << MARK_BITS) - 1)
+                    marked = marks.value[ends >> np.uint64(3)] >> (ends & np.uint64(7)).astype(np.uint8) & 1 > 0
+                    hashes, first, sizes = hashes[marked], first[marked], sizes[marked]
                 texts = np.searchsorted(words.offsets, first, "right") - 1
                 places = ((first - words.offsets[texts]) << 32) + sizes
                 yield pa.RecordBatch.from_arrays(
@@ -93,10 +118,9 @@ def run_occurrences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``places``: the runs and spans of each document that are not the first of their kind."""
-    runs = run_occurrences(docs, id_col, text)
-    # Most runs occur once: they are told by their hashes alone.
-    repeated = saved(runs.groupBy("run").count().filter("count > 1").select("run"))
-    runs = saved(runs.join(broadcast_if_small(repeated), "run"))
+    # Most runs occur once: they are told by their hashes alone, and left out before any shuffle.
+    repeated = saved(run_occurrences(docs, id_col, text).groupBy("run").count().filter("count > 1").select("run"))
+    runs = saved(run_occurrences(docs, id_col, text, mark_runs(repeated)).join(broadcast_if_small(repeated), "run"))
     firsts = saved(runs.groupBy("run").agg(F.min(F.struct("id", "place")).alias("first")))
     return (runs.join(firsts, "run").filter(~F.struct("id", "place").eqNullSafe(F.col("first")))
             .groupBy("id").agg(F.collect_set("place").alias("places")))
@@ -134,7 +158,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     a document repeats itself is also kept once.  A null text comes out empty.  Rows that
     repeat an id share their marks, so such rows should be equal.
     """
-    marks = repeated_runs(docs, id_col, text)
+    marks = repeated_runs(small_batches(docs), id_col, text)
     joined = (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
               .join(marks.withColumnRenamed("id", "marked"), F.col("id").eqNullSafe(F.col("marked")), "left")
               .select("id", "text", "places"))
