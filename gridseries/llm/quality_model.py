@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.llm.common import saved, without
+from gridseries.llm.common import saved, small_batches, without
 from gridseries.llm.words import words_of
 from gridseries.operators.joins import broadcast_if_small
 
@@ -150,16 +150,21 @@ def score_documents(docs: DataFrame, trusted: str, id_col: str = "doc_id", text:
                     lang: str = "lang") -> DataFrame:
     """``id_col``, ``lang``, ``trusted``, ``bits`` and ``n`` (n-grams) of each text.
 
-    The model is trained on the rows where the column ``trusted`` is true.
+    The model is trained on the rows where the column ``trusted`` is true.  Each row gives one row,
+    whatever the number of shards.
     """
+    docs = small_batches(docs)
     model = saved(gram_probabilities(saved(count_grams(docs, text, trusted))))
     shards = max(1, -(-model.count() // SHARD_GRAMS))
     columns = [id_col, lang, trusted]
+    if shards > 1:
+        # Rows are numbered once and for all, so that the parts of a row find each other.
+        docs, columns = saved(docs.withColumn("row", F.monotonically_increasing_id())), [*columns, "row"]
     parts = [_score_shard(docs, model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == i), columns, text)
              for i in range(shards)]
     if shards == 1:
         return parts[0]
-    return reduce(DataFrame.union, parts).groupBy(columns).agg(F.sum("bits").alias("bits"), F.sum("n").alias("n"))
+    return reduce(DataFrame.union, parts).groupBy(columns).agg(F.sum("bits").alias("bits"), F.sum("n").alias("n")).drop("row")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text",

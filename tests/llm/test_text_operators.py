@@ -350,3 +350,26 @@ def test_other_columns_nulls_and_repeated_rows(spark):
         out = stage(docs)
         assert out.columns == docs.columns
         assert set(out.collect()) <= set(docs.collect())
+
+
+def test_every_row_is_judged_whatever_the_number_of_shards(spark, docs, monkeypatch):
+    """Repeated rows and null ids stay rows of their own."""
+    again = docs.union(docs.limit(5)).union(docs.limit(4).withColumn("doc_id", F.lit(None).cast("long")))
+    labels = spark.createDataFrame([(i, True) for i in range(12)], "doc_id long, trusted boolean")
+
+    def judged():
+        return sorted((r.doc_id or -1, round(r.perplexity, 6), r.kept) for r in quality_model.judge_quality(again, labels).collect())
+
+    whole = judged()
+    assert len(whole) == again.count()
+    monkeypatch.setattr(quality_model, "SHARD_GRAMS", 5_000)
+    assert judged() == whole
+
+
+def test_marks_leave_out_no_repeated_run(spark, docs):
+    runs = spans.run_occurrences(docs, "doc_id", "text")
+    repeated = runs.groupBy("run").count().filter("count > 1").select("run")
+    marked = spans.run_occurrences(docs, "doc_id", "text", spans.mark_runs(repeated))
+    want = sorted(map(tuple, runs.join(repeated, "run").collect()))
+    assert want and sorted(map(tuple, marked.join(repeated, "run").collect())) == want
+    assert marked.count() < 1.01 * len(want) + 5 < runs.count()
