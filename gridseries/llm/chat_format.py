@@ -63,13 +63,12 @@ def best_branches(links: DataFrame, branches: int = 1) -> DataFrame:
     for table in (*replied, endless.select("tree", "message")):
         last = last.join(broadcast_if_small(table.distinct()), ["tree", "message"], "left_anti")
     found = last.select("tree", F.col("message").alias("branch"), F.lit(0).cast("long").alias("above"), "message")
+    # Each union would double the partitions.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for k, table in enumerate(tables):
-        found = saved(found)
-        # One row becomes two where there is an ancestor.  A union would double the partitions each time.
-        higher = F.when(F.col("ancestor").isNotNull(), F.struct(
-            (F.col("above") + (1 << k)).alias("above"), F.col("ancestor").alias("message")))
-        found = (found.join(broadcast_if_small(table), ["tree", "message"], "left")
-                 .select("tree", "branch", F.inline(F.array_compact(F.array(F.struct("above", "message"), higher)))))
+        found = saved(found.coalesce(partitions))
+        higher = found.join(broadcast_if_small(table), ["tree", "message"])
+        found = found.union(higher.select("tree", "branch", F.col("above") + (1 << k), F.col("ancestor").alias("message")))
     found = saved(found)
     total = (found.join(broadcast_if_small(links.select("tree", "message", "score")), ["tree", "message"])
              .groupBy("tree", "branch").agg(F.sum("score").alias("total")))
