@@ -1,4 +1,4 @@
-"""Audits and merges over the exported CSV archive.
+"""Audits of the exported CSV archive.
 
 The *current* file of a unit is its most recently modified one (ties: the
 greatest path by code point); it is chosen with ``max_by`` in a hash
@@ -106,15 +106,5 @@ def archive_reconcile(files: DataFrame, fresh_counts: DataFrame) -> DataFrame:
     return out.where(F.col("archive_rows") != F.col("fresh_rows"))
 
 
-def upsert_rows(base_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Units with new rows take exactly those; all other units keep their archived rows."""
-    cols = [*UNIT, *ARCHIVE_FIELDS]
-    new_units = new_rows.select(*UNIT).distinct()
-    kept = base_rows.select(*cols).join(new_units, UNIT, "left_anti")
-    return (new_rows.select(*cols).withColumn("source", F.lit("new"))
-            .unionByName(kept.withColumn("source", F.lit("archive"))))
-
-
 __all__ = ["archive_layout_audit", "current_paths", "current_files", "archive_duplicate_units", "archive_index_gaps",
-           "current_rows", "ledger_archive_consistency", "archive_reconcile", "upsert_rows",
-           "typed_archive_row"]
+           "current_rows", "ledger_archive_consistency", "archive_reconcile", "typed_archive_row"]

@@ -288,11 +288,12 @@ def latest_per_unit(responses: DataFrame, unit: tuple[str, ...] = ("zone", "year
     return responses.join(broadcast_if_small(chosen), [*unit, "response_id"], "inner")
 
 
-def normalize_response_bodies(responses: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
-    """Generation rows from the newest OK response of each unit."""
+def normalize_response_bodies(responses: DataFrame, codes: dict[str, str] | None = None,
+                              extra: tuple[str, ...] = ()) -> DataFrame:
+    """Generation rows from the newest OK response of each unit, with ``extra`` as in ``normalize_responses``."""
     ok = responses.where(F.col("fetch_state") == F.lit("OK"))
     newest = latest_per_unit(ok).drop("n_fetches")
-    return normalize_responses(newest, codes)
+    return normalize_responses(newest, codes, extra)
 
 
 def quarantine_responses(responses: DataFrame) -> DataFrame:

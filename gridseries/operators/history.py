@@ -1,7 +1,9 @@
-"""Readings over time: versions of a reading across fetches, and plants behind archived names."""
+"""Readings over time: versions across fetches, plants behind archived names, and one history of all sources."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,33 @@ def link_plant_names(archived: DataFrame, records: DataFrame) -> DataFrame:
     match = F.when(F.size("mrids") == 0, "none").when(F.size("mrids") == 1, "one").otherwise("several")
     return (names.withColumn("_name", normal_plant_name(F.col("plant_name"))).join(known, ["zone", "_name"], "left")
             .select("zone", "plant_name", "n_rows", mrids.alias("mrids")).withColumn("match", match))
+
+
+def name_archived_plants(archived: DataFrame, records: DataFrame) -> DataFrame:
+    """Archived rows with the ``mrid`` of their plant, where its name belongs to exactly one code."""
+    links = link_plant_names(archived, records).where(F.col("match") == "one")
+    return archived.join(broadcast_measured(links.select("zone", "plant_name", F.col("mrids")[0].alias("mrid"))),
+                         ["zone", "plant_name"])
+
+
+def merge_histories(sources: dict[str, DataFrame]) -> DataFrame:
+    """One value per plant and time from several sources of readings, given best first.
+
+    Each source has zone, mrid, timestamp, year, row_index, production_type, quantity and unit.
+    Within a source the row filed under the highest year counts, then that with the highest row
+    index.  The best source that has a reading gives its values; ``sources`` lists all that have
+    it, and ``conflict`` tells whether their quantities differ.  Rows without plant code, time or
+    quantity are left out.  All sources are merged in one aggregation, which combines rows
+    before they are shuffled.
+    """
+    columns = ["zone", "mrid", "timestamp", "year", "row_index", "production_type", "quantity", "unit"]
+    rows = reduce(DataFrame.unionByName,
+                  [table.select(*columns, F.lit(name).alias("source")) for name, table in sources.items()])
+    value = F.struct("production_type", "quantity", "unit", "source")
+    newest = [F.max_by(value, F.when(F.col("source") == name, F.struct("year", "row_index"))).alias(f"_{i}")
+              for i, name in enumerate(sources)]
+    readings = (rows.dropna(subset=["mrid", "timestamp", "quantity"]).groupBy("zone", "mrid", "timestamp").agg(*newest)
+                .select("zone", "mrid", "timestamp", F.array_compact(F.array(*[f"_{i}" for i in range(len(sources))])).alias("_all")))
+    return readings.select("zone", "mrid", "timestamp", F.col("_all")[0].alias("_best"), "_all").select(
+        "zone", "mrid", "timestamp", "_best.*", F.col("_all.source").alias("sources"),
+        (F.size(F.array_distinct("_all.quantity")) > 1).alias("conflict"))

@@ -9,6 +9,7 @@ from gridseries.functions.paths import LEGACY_PATH, PARTITIONED_PATH
 from gridseries.operators import archive as archive_ops
 from gridseries.operators import ledger as status_ops
 from gridseries.operators import normalize
+from gridseries.operators.joins import broadcast_measured
 from gridseries.plans.common import GENERATION_CTE_SQL
 from gridseries.session import new_run_dir
 from gridseries.sources import archive as store
@@ -189,15 +190,19 @@ FROM generation
 
 
 def upsert_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Merge fresh generation rows into the archive: units with new rows are replaced
-    whole (written to the archive folder), all other units keep their exported rows."""
+    """Merge fresh generation rows into the archive and read it back.
+
+    The exported archive is restored to a folder first.  Writing the new rows there replaces
+    the folders of their units and leaves all others as they are.
+    """
     records = read_table(spark, base, "gen_records")
-    new_rows = normalize.normalize_generation(records)
     path = new_run_dir(spark, "upsert") + "/archive"
-    store.write_units(new_rows, path)
-    written = store.read_units(spark, path)
-    base_rows = archive_ops.current_rows(_files(spark, base))
-    return archive_ops.upsert_rows(base_rows, written)
+    store.write_units(archive_ops.current_rows(_files(spark, base)), path)
+    store.write_units(normalize.normalize_generation(records), path)
+    replaced = (normalize.unit_row_counts(records).where(F.col("n_out") > 0)
+                .select("zone", "year", F.lit("new").alias("source")))
+    return (store.read_units(spark, path).join(broadcast_measured(replaced), ["zone", "year"], "left")
+            .withColumn("source", F.coalesce("source", F.lit("archive"))))
 
 
 UPSERT_ARCHIVE_SQL = f"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.operators import forecasting, history, normalize
+from gridseries.operators import documents, forecasting, history, normalize
+from gridseries.operators.archive import current_rows
 from gridseries.plans.archive import ARCHIVE_ROWS_CTE_SQL
-from gridseries.plans.common import GENERATION_CTE_SQL, STEPS_SQL
-from gridseries.plans.responses import OUTCOMES_CTE_SQL, RESPONSE_GENERATION_CTE_SQL
+from gridseries.plans.common import CODES_SQL, GENERATION_CTE_SQL, STEPS_SQL
+from gridseries.plans.responses import OUTCOMES_CTE_SQL, POINTS_CTE_SQL, RESPONSE_GENERATION_CTE_SQL
 from gridseries.session import new_run_dir
 from gridseries.sources.archive import parse_archive_files
 from gridseries.sources.tables import read_table
@@ -111,3 +112,51 @@ SELECT a.zone, a.plant_name, a.n_rows, coalesce(k.mrids, []) AS mrids,
        CASE coalesce(len(k.mrids), 0) WHEN 0 THEN 'none' WHEN 1 THEN 'one' ELSE 'several' END AS match
 FROM a LEFT JOIN k ON k.zone = a.zone AND k.norm = a.norm
 """
+
+
+def unified_plant_history(spark: SparkSession, base: str) -> DataFrame:
+    """One value per plant and time from responses, parsed records and old exports, written as a table."""
+    records = read_table(spark, base, "gen_records")
+    sources = {
+        "responses": documents.normalize_response_bodies(read_table(spark, base, "api_responses"), extra=("mrid",)),
+        "records": normalize.normalize_generation(records, extra=("resource_mrid",))
+        .withColumnRenamed("resource_mrid", "mrid"),
+        "exports": history.name_archived_plants(current_rows(read_table(spark, base, "archive_files")), records)}
+    return _saved(spark, history.merge_histories(sources), "plant_history")
+
+
+UNIFIED_PLANT_HISTORY_SQL = rf"""
+WITH {ARCHIVE_ROWS_CTE_SQL},
+{POINTS_CTE_SQL},
+{RESPONSE_GENERATION_CTE_SQL},
+newest AS (
+  SELECT response_id FROM api_responses WHERE fetch_state = 'OK'
+  QUALIFY row_number() OVER (PARTITION BY zone, year ORDER BY fetched_at DESC, response_id DESC) = 1),
+record_check AS (
+  SELECT zone, year FROM gen_records GROUP BY zone, year
+  HAVING count(psr_type) > 0 AND count(resource_name) > 0 AND count(point_quantity) > 0
+     AND count(quantity_measure_unit_name) > 0 AND count(timestamp) > 0),
+plants AS (
+  SELECT zone, lower(trim(regexp_replace(resource_name, '\s+', ' ', 'g'))) AS norm, min(resource_mrid) AS mrid
+  FROM gen_records WHERE resource_name IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT resource_mrid) = 1),
+src AS (
+  SELECT 1 AS rank, 'responses' AS source, g.zone, n.mrid, g.timestamp, g.year, g.row_index,
+         g.production_type, g.quantity, g.unit
+  FROM response_generation g JOIN newest USING (response_id)
+  JOIN numbered n ON n.response_id = g.response_id AND n.row_index = g.row_index
+  UNION ALL
+  SELECT 2, 'records', r.zone, r.resource_mrid, r.timestamp::TIMESTAMP, r.year, r.record_id, c.label, r.point_quantity,
+         r.quantity_measure_unit_name
+  FROM gen_records r JOIN record_check USING (zone, year) JOIN (SELECT * FROM {CODES_SQL}) c ON c.code = r.psr_type
+  UNION ALL
+  SELECT 3, 'exports', a.zone, p.mrid, a.timestamp, a.year, a.row_index, a.production_type, a.quantity, a.unit
+  FROM archive_rows a JOIN current_file f ON f.current_path = a.file_path
+  JOIN plants p ON p.zone = a.zone AND p.norm = lower(trim(regexp_replace(a.plant_name, '\s+', ' ', 'g')))),
+best AS (
+  SELECT * FROM src WHERE mrid IS NOT NULL AND timestamp IS NOT NULL AND quantity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY zone, mrid, timestamp, rank ORDER BY year DESC, row_index DESC) = 1)
+SELECT zone, mrid, timestamp, arg_min(production_type, rank) AS production_type, arg_min(quantity, rank) AS quantity,
+       arg_min(unit, rank) AS unit, arg_min(source, rank) AS source, list(source ORDER BY rank) AS sources,
+       count(DISTINCT quantity) > 1 AS conflict
+FROM best GROUP BY zone, mrid, timestamp
+"""

@@ -19,7 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
     # Checkpoints only cut lineage for the job that made them; let Spark delete
     # their files once nothing refers to them, so a long session does not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -33,7 +33,7 @@ def spark():
     from gridseries.session import build_session
 
     session = build_session(master="local[4]", app_name="gridseries-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g", "spark.ui.enabled": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridseries-tests-"))

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from gridseries.operators import forecasting
+from gridseries.operators import forecasting, history
 from gridseries.plans import series as s
 from oracle import assert_matches_sql
 
@@ -13,6 +13,7 @@ CASES = {
     "hourly_generation_panel": (s.hourly_generation_panel, s.HOURLY_GENERATION_PANEL_SQL),
     "baseline_forecast_scores": (s.baseline_forecast_scores, s.BASELINE_FORECAST_SCORES_SQL),
     "generation_history": (s.generation_history, s.GENERATION_HISTORY_SQL),
+    "unified_plant_history": (s.unified_plant_history, s.UNIFIED_PLANT_HISTORY_SQL),
     "link_archived_plants": (s.link_archived_plants, s.LINK_ARCHIVED_PLANTS_SQL),
 }
 
@@ -35,3 +36,15 @@ def test_hours_are_weighted_by_the_time_covered(spark):
     got = {r.hour.hour: (r.mean_mw, r.minutes) for r in
            forecasting.hourly_panel(spark.createDataFrame(points, schema)).collect()}
     assert got == {10: (4.0, 15.0), 11: (5.0, 60.0)}
+
+
+def test_best_source_gives_the_value(spark):
+    at = dt.datetime(2024, 1, 1)
+    schema = "zone string, mrid string, timestamp timestamp, year int, row_index long, production_type string, quantity double, unit string"
+    # Made up for the test: a reading in both sources, filed twice in the better one, and readings that do not count.
+    fresh = [("Z", "M", at, 2023, 9, "Solar", 1.0, "MW"), ("Z", "M", at, 2024, 0, "Solar", 2.0, None),
+             ("Z", None, at, 2024, 1, "Solar", 2.0, "MW"), ("Z", "N", at, 2024, 2, "Solar", None, "MW")]
+    old = [("Z", "M", at, 2024, 5, "Other", 3.0, "MW"), ("Z", "N", at, 2024, 6, "Other", 4.0, "MW")]
+    merged = history.merge_histories({"fresh": spark.createDataFrame(fresh, schema), "old": spark.createDataFrame(old, schema)})
+    got = {r.mrid: (r.production_type, r.quantity, r.unit, r.source, r.sources, r.conflict) for r in merged.collect()}
+    assert got == {"M": ("Solar", 2.0, None, "fresh", ["fresh", "old"], True), "N": ("Other", 4.0, "MW", "old", ["old"], False)}
