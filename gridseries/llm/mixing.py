@@ -7,7 +7,7 @@ number comes from a hash of the document's id, so a rerun gives the same mixture
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseries.llm.common import saved, text_or_empty
@@ -46,20 +46,14 @@ def poisson_steps(rates: DataFrame) -> DataFrame:
     """``source`` and ``steps``: the distribution function of its Poisson law at 0, 1, 2, ...
 
     A uniform number in [0, 1) is inverted by counting the steps at or below it.  Terms are
-    taken as logarithms, so high rates do not underflow.
+    taken as logarithms, so high rates do not underflow.  A rate of 0 has no steps.
     """
     last = F.ceil(F.col("rate") + TAIL * F.sqrt("rate") + TAIL).cast("int")
-    start = F.struct((-F.col("rate")).alias("log_p"), F.exp(-F.col("rate")).alias("total"),
-                     F.array(F.exp(-F.col("rate"))).alias("steps"))
-
-    def add(state, k):
-        log_p = state["log_p"] + F.log(F.col("rate") / k)
-        total = state["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"),
-                        F.concat(state["steps"], F.array(total)).alias("steps"))
-
-    steps = F.aggregate(F.sequence(F.lit(1), last), start, add)["steps"]
-    return rates.select("source", F.when(F.col("rate") > 0, steps).alias("steps"))
+    terms = rates.select("source", "rate", F.explode_outer(F.when(F.col("rate") > 0, F.sequence(F.lit(0), last))).alias("k"))
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    log_p = F.sum(F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log(F.col("rate") / F.col("k")))).over(so_far)
+    totals = terms.withColumn("log_p", log_p).withColumn("total", F.sum(F.exp("log_p")).over(so_far))
+    return totals.groupBy("source").agg(F.sort_array(F.collect_list("total")).alias("steps"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = 7,
@@ -79,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"doc.{id_col}")), 12) / F.lit(float(1 << 52))
     drawn = (docs.select(F.struct("*").alias("doc"))
              .join(steps, F.col(f"doc.{source}").eqNullSafe(F.col("source")))
-             .filter(F.col("steps").isNotNull())
+             .filter(F.size("steps") > 0)
              .withColumn("u", uniform)
              .withColumn("n", F.size(F.filter("steps", lambda step: step <= F.col("u"))))
              .filter("n > 0")

@@ -98,7 +98,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def _pack_round(pieces: DataFrame, n: int, capacity: int, round_no: int) -> DataFrame:
     """Pack ``n`` pieces in groups; adds ``sequence_id``, ``offset`` and the sequence's ``gap``."""
-    groups = max(1, -(-n // GROUP))
+    # Even few pieces are dealt anew in later rounds, so that others meet.
+    groups = max(2 if round_no else 1, -(-n // GROUP))
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
@@ -135,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         if before is not None and done + sequences > before:
             finished.append(reopened)  # the pieces stay where the last round had put them
             break
-        if done + sequences == bound or n <= GROUP or done + sequences == before:
+        if done + sequences == bound or done + sequences == before:
             finished.append(packed.drop("gap"))
             break
         before = done + sequences

@@ -7,6 +7,8 @@ they were.  Both parts are Parquet tables below one folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from gridseries.operators.joins import broadcast_if_small
 
 # Payloads below this many bytes are never stored as a reference to another record.
 MIN_REVISIT_BYTES = 100
+# What a revisit has in common with the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _digested(records: DataFrame, record_id: str, payload: str) -> DataFrame:
@@ -25,27 +29,33 @@ def _digested(records: DataFrame, record_id: str, payload: str) -> DataFrame:
 
 
 def page_headers(record_type: Column, uri: Column, record_id: Column, refers_to: Column,
-                 digest: Column, n_bytes: Column) -> Column:
+                 digest: Column, n_bytes: Column, archived_at: datetime) -> Column:
     """Header bytes of a page's record, up to and including the blank line."""
+    date = archived_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields = [F.lit("WARC/1.1"),
               F.concat(F.lit("WARC-Type: "), record_type),
               F.concat(F.lit("WARC-Record-ID: <urn:page:"), record_id.cast("string"), F.lit(">")),
+              F.lit(f"WARC-Date: {date}"),
               F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(uri, r"[\r\n]", "")),
               F.concat(F.lit("WARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(">")),
+              F.when(refers_to.isNotNull(), F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
               F.concat(F.lit("WARC-Payload-Digest: sha256:"), digest),
+              F.lit("Content-Type: text/html; charset=utf-8"),
               F.concat(F.lit("Content-Length: "), n_bytes.cast("string"))]
     # Fields that are null (no URI, no reference) are left out.
     return F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n\r\n")).cast("binary")
 
 
 def pages_to_records(pages: DataFrame, page_id: str = "page_id", url: str = "url",
-                     html: str = "html") -> DataFrame:
+                     html: str = "html", archived_at: datetime | None = None) -> DataFrame:
     """One record per page: ``record_id``, ``headers``, ``payload``.
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, that with the smallest id
     is a response and the others revisit it.  A null payload is empty.  Rows that repeat an id
-    become equal records.
+    become equal records, and an empty table gives none.  All records are dated
+    ``archived_at``, by default the present time.
     """
+    archived_at = archived_at or datetime.now(timezone.utc)
     rows = _digested(pages, page_id, html)
     firsts = saved(rows.filter(F.col("n_bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
                    .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).filter("n > 1"))
@@ -54,7 +64,7 @@ def pages_to_records(pages: DataFrame, page_id: str = "page_id", url: str = "url
     typed = rows.join(broadcast_if_small(types), F.col("id") == F.col("later"), "left")
     revisit = F.col("first_id").isNotNull()
     headers = page_headers(F.when(revisit, "revisit").otherwise("response"), F.col(f"record.{url}"),
-                           F.col("id"), F.col("first_id"), F.col("digest"), F.col("n_bytes"))
+                           F.col("id"), F.col("first_id"), F.col("digest"), F.col("n_bytes"), archived_at)
     return typed.select(F.col("id").alias("record_id"), headers.alias("headers"), "payload")
 
 

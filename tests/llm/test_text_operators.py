@@ -1,11 +1,13 @@
 """The text operators on small made-up rows, against plain versions of what they compute."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -237,6 +239,29 @@ def test_archive_round_trip(spark, scratch):
         assert got[i] == (*kind, hashlib.sha256((h or "").encode()).hexdigest())
 
 
+def test_archived_records_have_all_required_fields(spark):
+    html = "x" * 200
+    pages = spark.createDataFrame([(1, None, html), (2, "http://a.example/", html)], "page_id long, url string, html string")
+    at = datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
+    records = {r.record_id: bytes(r.headers).decode() for r in warc.pages_to_records(pages, archived_at=at).collect()}
+    for headers in records.values():
+        assert headers.startswith("WARC/1.1\r\n") and headers.endswith("\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in headers.strip().split("\r\n")[1:])
+        assert fields["WARC-Date"] == "2024-05-06T07:08:09Z" and fields["Content-Length"] == "200"
+        assert {"WARC-Type", "WARC-Record-ID"} < fields.keys()
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    assert "WARC-Type: revisit" in records[2]
+    assert warc.pages_to_records(pages.limit(0)).count() == 0
+
+
+def test_packing_deals_few_pieces_anew(spark, monkeypatch):
+    pack, rounds = packing._pack_round, []
+    monkeypatch.setattr(packing, "_pack_round", lambda *a: rounds.append(a[-1]) or pack(*a))
+    # 20 tokens could fill two sequences, but no two of these pieces fill one.
+    placed = packing.pack_pieces(spark.createDataFrame([(i, n) for i, n in enumerate([4, 4, 4, 4, 4])], "id int, length int"), 10)
+    assert len({r.sequence_id for r in placed.collect()}) == 3 and rounds == [0, 1]
+
+
 def test_mixing_reaches_target_weights(spark, empty):
     docs = spark.range(12_000).selectExpr("id as doc_id", "repeat('x', 10) as text", "'en' as lang",
                                           "if(id % 4 = 0, 'small', if(id % 4 = 1, null, 'big')) as source", "10L as n_chars")
@@ -256,6 +281,18 @@ def test_poisson_steps_of_high_rates(spark):
     assert abs(sum(1 - s for s in steps) - 900) < 1e-6
 
 
+def test_poisson_steps_are_the_distribution_function(spark):
+    rates = {"a": 0.3, None: 4.0, "b": 0.0, "c": 100_000.0}
+    got = {r.source: r.steps for r in mixing.poisson_steps(
+        spark.createDataFrame(list(rates.items()), "source string, rate double")).collect()}
+    assert got.keys() == rates.keys() and got["b"] == []
+    for source in ("a", None):
+        rate = rates[source]
+        exact = np.cumsum([math.exp(-rate) * rate ** k / math.factorial(k) for k in range(len(got[source]))])
+        assert np.allclose(got[source], exact, atol=1e-12) and exact[-1] > 1 - 1e-9
+    assert abs(sum(1 - s for s in got["c"]) - 100_000) < 1e-2
+
+
 def test_repeated_passages(spark, empty):
     rng = random.Random(9)
     passage = " ".join(sentence(rng, n) for n in (12, 20, 9, 14))
@@ -309,6 +346,34 @@ def test_visible_text():
         html_text.visible_text(broken)
 
 
+def test_visible_text_of_lists():
+    assert html_text.visible_text("<ol start=5><li>a<li value=9>b<li>c<ul><li>x<br>y</ul></ol>") == (
+        "5. a\n9. b\n10. c\n    - x\n      y")
+    deep = html_text.visible_text("<ul><li>a" * 20_000).split("\n")
+    assert len(deep) == 20_000 and deep[2] == "    - a" and max(map(len, deep)) <= html_text.MAX_INDENT + 3
+
+
+def test_visible_text_of_wide_and_high_cells():
+    table = """<table><tr><th>Region<th colspan=2>Sales<th>Note<tr><td rowspan=2>North<td>10<td>2000<td>ok
+      <tr><td>111<td>4<td>x<tr><td><td>1<td>2</table>"""
+    assert html_text.visible_text(table) == (
+        "Region  Sales      Note\nNorth   10   2000  ok\n        111  4     x\n        1    2")
+
+
+def test_visible_text_of_choices_and_hidden_parents():
+    assert html_text.visible_text("<select><option>A<option>B</select>") == "A B"
+    assert html_text.visible_text('<p style="visibility:hidden">no<b style="visibility: visible">yes</b>no') == "yes"
+    assert html_text.visible_text('<p style="display:none">no<b style="visibility: visible">no</b>') == ""
+
+
+def test_text_of_a_table_of_pages(spark):
+    schema = "page_id long, html string, text string"
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, None), (3, "", ""), (None, "b", "")]
+    got = html_text.extract_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, "a"), (1, "a"), (2, ""), (3, ""), (None, "b")], key=str)
+    assert html_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_quality_of_held_out_documents(spark, medium):
     """Train on half of the labelled documents and judge the other half."""
     docs = spark.read.parquet(f"{medium}/documents.parquet")
