@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.operators import documents, forecasting, history, normalize
@@ -67,6 +69,12 @@ FROM j GROUP BY zone, production_type, lag_hours
 """
 
 
+def day_ahead_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every plant's hourly output since 2024, forecast from what was known a day before."""
+    since = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    return forecasting.day_ahead_forecast(hourly_generation_panel(spark, base), since)
+
+
 def generation_history(spark: SparkSession, base: str) -> DataFrame:
     """All versions of each plant reading across fetches, written as a table."""
     return _saved(spark, history.reading_versions(read_table(spark, base, "api_responses")), "history")
