@@ -27,12 +27,12 @@ def parse_period_start(start: Column | str) -> Column:
     """Period start in any of its spellings: ``...T..:..Z``, ``...T..:..:..Z``,
     ``...T..:..+00:00`` or ``YYYY-MM-DD HH:MM`` (no zone, read as UTC)."""
     s = _col(start)
-    return F.coalesce(
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mmXXX")),
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        parse_utc(s, "yyyy-MM-dd HH:mm"),
-        parse_utc(s, "yyyy-MM-dd HH:mm:ss"),
-    )
+    # The spelling follows from the characters after the day and after the minutes, so each text is parsed once.
+    has_seconds = F.substring(s, 17, 1) == F.lit(":")
+    zoned = (F.when(has_seconds, F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+             .otherwise(F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mmXXX"))))
+    plain = F.when(has_seconds, parse_utc(s, "yyyy-MM-dd HH:mm:ss")).otherwise(parse_utc(s, "yyyy-MM-dd HH:mm"))
+    return F.when(F.substring(s, 11, 1) == F.lit("T"), zoned).otherwise(plain)
 
 
 def resolution_minutes(resolution: Column | str) -> Column:
