@@ -438,3 +438,51 @@ def test_marks_leave_out_no_repeated_run(spark, docs):
     want = sorted(map(tuple, runs.join(repeated, "run").collect()))
     assert want and sorted(map(tuple, marked.join(repeated, "run").collect())) == want
     assert marked.count() < 1.01 * len(want) + 5 < runs.count()
+
+
+def plain_model(trusted, texts, order=5):
+    """Bits of each text by interpolated modified Kneser-Ney smoothing over bytes, from plain counters."""
+    def grams(text):
+        words = text.split(" ")
+        marked = [w if i == 0 or w != words[i - 1] else "\1" for i, w in enumerate(words)]
+        data = b"\0" * (order - 1) + " ".join(marked).encode()
+        return [data[i:i + order] for i in range(len(data) - order + 1)]
+
+    counts = {order: Counter(g for text in trusted for g in grams(text) if b"\1" not in g)}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    spare, total, discount = defaultdict(float), Counter(), {}
+    for k, seen in counts.items():
+        n = Counter(seen.values())
+        discount[k] = [0, 0.5, 0.75, 0.9]  # where some count of 1 to 4 is missing
+        if all(n[i] for i in (1, 2, 3, 4)):
+            y = n[1] / (n[1] + 2 * n[2])
+            discount[k] = [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0), i) for i in (1, 2, 3)]
+        for gram, count in seen.items():
+            total[gram[:-1]] += count
+            spare[gram[:-1]] += discount[k][min(count, 3)]
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        shorter, context = probability(gram[1:]), gram[:-1]
+        if not total[context]:
+            return shorter
+        count = counts[len(gram)][gram]
+        return (max(count - discount[len(gram)][min(count, 3)], 0) + spare[context] * shorter) / total[context]
+
+    return [-sum(math.log2(probability(g)) for g in grams(text)) for text in texts]
+
+
+@pytest.mark.parametrize("shard", [4_000_000, 700])
+def test_language_model_equals_a_plain_one(spark, monkeypatch, shard):
+    monkeypatch.setattr(quality_model, "SHARD_GRAMS", shard)
+    rng = random.Random(8)
+    # Invented words of letters with very unequal frequencies, so that counts of 1 to 4 occur.
+    letters = "".join(chr(97 + i) * (1 + 60 // (i + 1) ** 2) for i in range(26)) + "éß0123456789ABCDEFGHIJ"
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 6))) for _ in range(rng.randint(1, 60)))
+             for _ in range(60)] + ["tara tara tara mi", "a"]
+    rows = [(i, text, "en", i < 30) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean")
+    got = {r.doc_id: r.bits for r in quality_model.score_documents(docs, "trusted").collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], plain_model(texts[:30], texts), rtol=1e-5)
