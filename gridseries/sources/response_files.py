@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATH = r"/zone-([^/]*)/(-?\d+)/(-?\d+)-(-?\d+)\.json$"
+# Tasks that list folders; Spark's own limit of 10,000 makes one for nearly every folder or file, which takes
+# far longer than the listing.
+LISTING_TASKS = 100
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -35,7 +38,15 @@ def _responses(files: DataFrame) -> DataFrame:
     return _described(files, F.lit("OK").alias("fetch_state"), F.col("content").cast("string").alias("body"))
 
 
+def _limit_listing(spark: SparkSession) -> None:
+    """Let the session list folders with at most ``LISTING_TASKS`` tasks at a time."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if int(spark.conf.get(name)) > LISTING_TASKS:
+        spark.conf.set(name, str(LISTING_TASKS))
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
+    _limit_listing(spark)
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
@@ -58,5 +69,6 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_response_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files as a stream, each handed on once, oldest first; empty ones are left out."""
+    _limit_listing(spark)
     return _responses(spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
                       .option("maxFilesPerTrigger", files_per_batch).load(folder))

@@ -193,11 +193,12 @@ GENERATION_SCHEMA = ("zone string, year int, response_id bigint, row_index bigin
                      "plant_name string, quantity double, unit string, timestamp timestamp")
 
 
-def _files_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, output_path: str) -> None:
+def _files_batch(spark: SparkSession, batch: DataFrame, batch_id: int, empty: DataFrame | None, output_path: str) -> None:
     chosen_path = f"{output_path}/chosen"
     held = _previous_batch(spark, chosen_path, CHOSEN_SCHEMA, batch_id)
-    # Batches lack empty files, which count too.
-    landed = batch.select(*CHOSEN_COLUMNS).unionByName(empty_files(spark, folder).select(*CHOSEN_COLUMNS))
+    landed = batch.select(*CHOSEN_COLUMNS)
+    if empty is not None:
+        landed = landed.unionByName(empty.select(*CHOSEN_COLUMNS))
     newest = documents.latest_per_unit(landed).select(*CHOSEN_COLUMNS)
     newer = _newer(newest, held).checkpoint()
     bodies = batch.join(broadcast_if_small(newer.select("response_id")), "response_id", "left_semi")
@@ -215,8 +216,15 @@ def ingest_response_files(spark: SparkSession, folder: str, output_path: str, ch
     adds the rows of files that are newer than what their unit had; rows of replaced files are
     skipped when the table is read.
     """
+    listed = False
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _files_batch(spark, batch, batch_id, folder, output_path)
+        # Batches lack empty files, which count too.  They are looked for whenever the stream lists the
+        # folder: once, before the first batch, if it ends with the files that have landed by then.
+        nonlocal listed
+        empty = None if listed and available_now else empty_files(spark, folder)
+        _files_batch(spark, batch, batch_id, empty, output_path)
+        listed = True
 
     writer = (stream_response_files(spark, folder, files_per_batch).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint_path))

@@ -56,6 +56,29 @@ def test_response_files_at_once_and_as_a_stream(spark, scratch):
         assert {(r.response_id, r.zone, r.year, r.quantity) for r in generation.collect()} == want
 
 
+def test_empty_files_are_looked_for_once_per_run(spark, scratch, monkeypatch):
+    def land(number, year, body):
+        row = spark.createDataFrame([(number, "Z", year, "OK", body, at(number))], RESPONSES)
+        path = os.path.join(scratch, "files", row.select(response_path()).first()[0])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write(body)
+
+    def years():
+        ingest.ingest_response_files(spark, f"{scratch}/files", f"{scratch}/out", f"{scratch}/checkpoint",
+                                     files_per_batch=2).awaitTermination()
+        return {r.year for r in ingest.ingested_generation(spark, f"{scratch}/out").collect()}
+
+    looks, look = [], ingest.empty_files
+    monkeypatch.setattr(ingest, "empty_files", lambda *args: looks.append(args) or look(*args))
+    for number in range(5):
+        land(number, 2010 + number, BODY % number)
+    land(10, 2010, "")
+    assert years() == {2011, 2012, 2013, 2014} and len(looks) == 1
+    land(11, 2011, "")
+    assert years() == {2012, 2013, 2014} and len(looks) == 2
+
+
 def test_codes_that_change_their_meaning(spark):
     day = lambda text: text and dt.datetime.fromisoformat(text)
     codes = [("X", "old", None, "2020-03-01"), ("X", "new", "2020-03-01", None), ("Y", "late", "2021-01-01", None),
