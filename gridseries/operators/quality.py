@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.codes import is_mapped_code
 from gridseries.functions.timestamps import RESOLUTION_MINUTES
+from gridseries.operators.joins import broadcast_measured
 
 UNIT = ["zone", "year"]
 
@@ -82,8 +83,14 @@ def out_of_year_records(records: DataFrame) -> DataFrame:
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
-    """Groups of records equal in every field but the id (nulls equal), with their size."""
-    return (records.groupBy(*RECORD_VALUE_COLUMNS)
+    """Groups of records equal in every field but the id (nulls equal), with their size.
+
+    Most records occur once.  Counting hashes, which take little memory, finds those that may not, and only
+    these are compared in full.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64(*RECORD_VALUE_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash")
+    return (hashed.join(broadcast_measured(repeated), "_hash", "left_semi").groupBy(*RECORD_VALUE_COLUMNS)
             .agg(F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("zone", "year", "first_record_id", "copies"))
