@@ -19,8 +19,8 @@ CACHED_PIECES = 1 << 20
 
 # A run of white space that goes on after a space or line end: its pieces depend on the whole run.
 _LONG_GAP = re.compile(r"[ \n]\s")
-# Letters and then signs.  Pieces never span that border, but for an apostrophe's.
-_SIGNS_LAST = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+# Signs that may follow letters.  Pieces never span that border, but for an apostrophe's.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Letters before this one stay single letters when put in lower case and composed.
 _LATIN_END = "\u0130"
 # White space to Python, but not to tokenizers.
@@ -47,6 +47,8 @@ class Encoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._normalize = normalizer.normalize_str if normalizer else str
         self._split = splitter.pre_tokenize_str
+        self._tokenize = self._tokenizer.model.tokenize
+        self._ids = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special) or r"(?!)")
         # Whether spaces count, as part of the following word.
@@ -63,16 +65,18 @@ class Encoder:
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(piece)])
+        return b"".join([self._ids[t.id] for t in self._tokenize(piece)])
 
     def _word(self, word: str) -> bytes:
-        letters = word[1:] if word[:1] == " " else word
-        if letters.isalpha() and max(letters) < _LATIN_END:
+        start = word.rstrip(_SIGNS)
+        letters = start[1:] if start[:1] == " " else start
+        latin = letters.isalpha() and (letters.isascii() or max(letters) < _LATIN_END)
+        if latin and len(start) == len(word):
             return self._pieces[word.translate(self._latin)]
         if self._special.search(word):
             return self._whole(word)
-        if (parts := _SIGNS_LAST.fullmatch(word)) and max(parts[1]) < _LATIN_END:
-            return self._word(parts[1]) + self._words[parts[2]]
+        if latin:
+            return self._pieces[start.translate(self._latin)] + self._words[word[len(start):]]
         return b"".join([self._pieces[piece] for piece, _ in self._split(self._normalize(word))])
 
     def encode(self, text: str) -> bytes:
