@@ -123,6 +123,18 @@ def test_connected_components(spark):
     assert {r.id: r.component for r in got.collect()} == {x: r for x, r in root.items() if x not in alone}
 
 
+def test_connected_components_joins_groups_around_their_smallest_id_in_one_round(spark):
+    links = spark.range(1, 1001).selectExpr("id as a", "id % 10 as b").filter("a >= 10")
+    spark.sparkContext.setJobGroup("groups around an id", "counts the jobs of a round")
+    try:
+        got = connected_components(links).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.id, r.component) for r in got} == {(i, i % 10) for i in range(1001)}
+    assert len(got) == 1001
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("groups around an id")) < 25
+
+
 def test_rule_ledger(docs, texts, empty):
     got = {r.doc_id: r for r in rules.rule_ledger(docs).collect()}
     for i, t in enumerate(texts):
