@@ -12,32 +12,41 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words and pieces remembered by a worker; beyond that it starts afresh.  A word is cheap to
-# put together again from its pieces.
-CACHED_WORDS = 3 << 18
-CACHED_PIECES = 1 << 20
+# Words, and pieces of unusual words, that a worker remembers at least; at most twice as many.
+CACHED_WORDS = 5 << 17
+CACHED_PIECES = 1 << 17
 
 # A run of white space that goes on after a space or line end: its pieces depend on the whole run.
 _LONG_GAP = re.compile(r"[ \n]\s")
 # Signs that may follow letters.  Pieces never span that border, but for an apostrophe's.
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# Letters before this one stay single letters when put in lower case and composed.
-_LATIN_END = "\u0130"
+# These stay single letters when put in lower case and composed.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x130))))
+# Most words: letters, and signs after them.
+_USUAL = re.compile(rf"( ?[{_LATIN}]+)([{re.escape(_SIGNS)}]*)")
 # White space to Python, but not to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class _Remembered(dict):
-    """A dictionary that computes what it lacks."""
+    """A dictionary that computes what it lacks, and forgets what was not used for long."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], size: int):
         super().__init__()
-        self._compute = compute
+        self._compute, self._size, self._before = compute, size, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self._compute(key)
+        value = self._before.get(key)
+        if value is None:
+            value = self._compute(key)
+        self[key] = value
         return value
 
+    def trim(self) -> None:
+        if len(self) >= self._size:
+            self._before = dict(self)
+            self.clear()
+
 
 class Encoder:
     """Encodes texts with a tokenizer file as little-endian unsigned 32-bit ids."""
@@ -49,16 +58,19 @@ class Encoder:
         self._split = splitter.pre_tokenize_str
         self._tokenize = self._tokenizer.model.tokenize
         self._ids = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(special) or r"(?!)")
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # A special token that may stand in usual words makes all words unusual.
+        hidden = re.compile(rf" ?[{_LATIN}]*[{re.escape(_SIGNS)}]*")
+        self._usual = (re.compile(r"(?!)") if any(map(hidden.fullmatch, special)) else _USUAL).fullmatch
         # Whether spaces count, as part of the following word.
         self._spaces = self._whole("a  b") != self._whole("a b")
         # How the tokenizer writes Latin letters, none of which combine with each other, and
         # the space before a word.
         self._latin = {i: "".join(piece for piece, _ in self._split(self._normalize(chr(i))))
-                       for i in (32, *range(ord(_LATIN_END))) if i == 32 or chr(i).isalpha()}
-        self._words = _Remembered(self._word)
-        self._pieces = _Remembered(self._piece)
+                       for i in map(ord, " " + _LATIN)}
+        self._words = _Remembered(self._word, CACHED_WORDS)
+        self._pieces = _Remembered(self._piece, CACHED_PIECES)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,15 +80,12 @@ class Encoder:
         return b"".join([self._ids[t.id] for t in self._tokenize(piece)])
 
     def _word(self, word: str) -> bytes:
-        start = word.rstrip(_SIGNS)
-        letters = start[1:] if start[:1] == " " else start
-        latin = letters.isalpha() and (letters.isascii() or max(letters) < _LATIN_END)
-        if latin and len(start) == len(word):
-            return self._pieces[word.translate(self._latin)]
+        usual = self._usual(word)
+        if usual:
+            letters, signs = usual.groups()
+            return self._words[letters] + self._words[signs] if signs else self._piece(word.translate(self._latin))
         if self._special.search(word):
             return self._whole(word)
-        if latin:
-            return self._pieces[start.translate(self._latin)] + self._words[word[len(start):]]
         return b"".join([self._pieces[piece] for piece, _ in self._split(self._normalize(word))])
 
     def encode(self, text: str) -> bytes:
@@ -89,10 +98,8 @@ class Encoder:
             return self._whole(text)
         else:
             words = text.split()
-        if len(self._words) >= CACHED_WORDS:
-            self._words.clear()
-        if len(self._pieces) >= CACHED_PIECES:
-            self._pieces.clear()
+        self._words.trim()
+        self._pieces.trim()
         return b"".join(map(self._words.__getitem__, words))
 
 

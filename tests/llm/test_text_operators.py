@@ -158,6 +158,18 @@ def test_ablations_agree_with_the_ledger(docs):
         assert (r.n_failed, r.n_failed_alone) == (sum(bool(f & bit) for f in failed), failed.count(bit))
 
 
+def test_encoder_remembers_recent_words_when_it_forgets_others(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_WORDS", 4)
+    monkeypatch.setattr(encoding, "CACHED_PIECES", 4)
+    ours, encoded = encoding.Encoder(tokenizer), []
+    tokenize = ours._tokenize
+    monkeypatch.setattr(ours, "_tokenize", lambda piece: encoded.append(piece) or tokenize(piece))
+    first = ours.encode("north south east west")
+    assert len(encoded) == 4
+    assert ours.encode("north south east west") == first
+    assert len(encoded) == 4
+
+
 def test_encoder_gives_the_ids_of_the_whole_text(texts):
     rng = random.Random(1)
     parts = [" ", " ", "\n", "\t", "a", "Bc", "'s", "!", "é", "é", " ", "5", "\x0b", "\x1f", "İ", "\0", "<|endoftext|>"]
